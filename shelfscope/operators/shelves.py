@@ -122,6 +122,19 @@ def shelf_regions(summary: DataFrame, header_bars: int = HEADER_BARS,
                           y1.alias("y1"), _half(bot_ys[2], bot_ys[3]).alias("y2"))
 
 
+def verdicts_from_boxes(photos: DataFrame, boxes: DataFrame, qr: DataFrame,
+                        min_area: float = MIN_AREA, min_ratio: float = MIN_RATIO,
+                        min_bars: int = MIN_BARS, header_bars: int = HEADER_BARS) -> DataFrame:
+    """Verdicts from already fitted boxes (``file_id, contour_id, area, corners``).
+
+    Runs the shelf rules alone: area and ratio tests, bar summary, rectangle
+    and flag. Useful when shapes come from another detector or from geometry.
+    """
+    large = boxes.filter(F.col("area") > F.lit(float(min_area)))
+    regions = shelf_regions(bar_summary(select_bars(large, min_ratio)), header_bars)
+    return classify_photos(photos, regions, qr, min_bars)
+
+
 def classify_photos(photos: DataFrame, regions: DataFrame, qr: DataFrame,
                     min_bars: int = MIN_BARS, group: list[str] | None = None) -> DataFrame:
     """Flag 2 for a QR code, 3 without bars, 1 with ``min_bars`` or more bars, else 3.

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -31,9 +35,38 @@ def build_session(master: str = "local[*]", app_name: str = "shelfscope",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of ``spark``.
+
+    The package's modules are zipped once per application on the driver and
+    distributed with ``addPyFile``, so tasks can import them wherever the
+    driver process was started.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(root)
+    folder = tempfile.mkdtemp(prefix="shelfscope-pkg-")
+    archive = os.path.join(folder, "shelfscope.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for dirpath, _, names in os.walk(root):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    z.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -61,6 +94,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return kept
 
 
+def output_dir(spark: SparkSession, name: str) -> str | None:
+    """Folder where job ``name`` writes its tables when no path is passed.
+
+    Taken from the session setting ``shelfscope.output.dir``, else a folder
+    beside the shared checkpoint folder; None when neither is configured, in
+    which case jobs only return their rows.
+    """
+    base = spark.conf.get("shelfscope.output.dir", None)
+    if not base:
+        ckpt = spark.conf.get("spark.checkpoint.dir", None)
+        if not ckpt:
+            return None
+        base = f"{ckpt.rstrip('/')}/shelfscope-output"
+    return f"{base.rstrip('/')}/{name}"
+
+
 def staging_path(base: str, label: str) -> str:
     """A fresh folder name beside ``base`` for a staged write of this run."""
     return f"{base.rstrip('/')}/_staging/{label}-{uuid.uuid4().hex}"
