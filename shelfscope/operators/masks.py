@@ -107,6 +107,19 @@ def photo_features(files: DataFrame, lo=ORANGE_LO, hi=ORANGE_HI, dark: int = 128
                            FEATURES_SCHEMA)
 
 
+def by_photo(df: DataFrame) -> DataFrame:
+    """Hash-partition rows by file_id into ``spark.sql.shuffle.partitions`` parts.
+
+    Every later per-photo step (scanline windows, merges, grouped tracing)
+    reuses this partitioning without another shuffle. The count is explicit
+    because the rows are small but the work per row is large: adaptive
+    execution would otherwise coalesce them into a few partitions by bytes
+    and serialise the per-photo Python work.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, "file_id")
+
+
 def feature_runs(features: DataFrame) -> DataFrame:
     return features.filter(F.col("kind") == RUN).select(*RUN_COLUMNS)
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from shelfscope.functions.pixels import as_bgr, canny, contrast, grey, mask_runs, median3
 from shelfscope.operators.contours import contour_area, extract_contours
-from shelfscope.operators.masks import RUNS_SCHEMA, product_mask
+from shelfscope.operators.masks import RUNS_SCHEMA, by_photo, product_mask
 
 FILL = 0.75                      # share of a product blob's outline that counts as stock
 BROADCAST_MAX_ROWS = 4_000_000   # about 160 MB of rectangles; above that, shuffle instead
@@ -128,7 +128,7 @@ def extract_edges(files: DataFrame, verdicts: DataFrame, median: int = 3, contra
 
 def product_borders(files: DataFrame, verdicts: DataFrame, **edge_args) -> DataFrame:
     """Borders (with areas) of the product blobs of every flag 1 photo."""
-    edges = extract_edges(files, verdicts, **edge_args).repartition("file_id")
+    edges = by_photo(extract_edges(files, verdicts, **edge_args))
     return contour_area(extract_contours(product_mask(edges)))
 
 

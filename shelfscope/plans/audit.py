@@ -63,7 +63,7 @@ def shelf_search(files: DataFrame, t: Thresholds = Thresholds()) -> ShelfSearch:
     """Everything up to the verdict, built lazily over one materialized pixel pass."""
     features = materialize(masks.photo_features(files, t.lo, t.hi, t.dark))
     photos = masks.feature_photos(features)
-    runs = masks.feature_runs(features).repartition("file_id")
+    runs = masks.by_photo(masks.feature_runs(features))
     dilated = masks.dilate_mask(runs)
     borders = contours.contour_area(contours.extract_contours(dilated))
     boxes = shelves.fit_boxes(borders, t.min_area)

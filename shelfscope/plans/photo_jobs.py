@@ -25,7 +25,7 @@ def _files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _orange_runs(spark: SparkSession, base: str) -> DataFrame:
-    return masks.segment_colour(_files(spark, base)).repartition("file_id")
+    return masks.by_photo(masks.segment_colour(_files(spark, base)))
 
 
 def scan_photos(spark: SparkSession, base: str) -> DataFrame:

@@ -18,18 +18,31 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    # Rows per vectorized Parquet batch: a photo row holds up to tens of MB of
+    # pixels, so the default 4096 rows could hold gigabytes in one batch.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
+LOCAL_SPLIT_BYTES = 1024 * 1024
+LOCAL_DRIVER_MEMORY = "16g"
+
+
 def build_session(master: str = "local[*]", app_name: str = "shelfscope",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # Small local tables: pixel columns compress about tenfold, so a
+        # default 128 MB split would put a whole table's photos in one task.
+        # Small splits give each Parquet row group its own task.
+        conf["spark.sql.files.maxPartitionBytes"] = str(LOCAL_SPLIT_BYTES)
+        conf["spark.driver.memory"] = LOCAL_DRIVER_MEMORY
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
