@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscope.functions.pixels import (ORANGE_HI, ORANGE_LO, as_bgr, finder_candidates,
-                                          in_hsv_range, mask_runs)
+                                          in_hsv_range, light_stats, mask_runs)
 
 RUN_COLUMNS = ["file_id", "height", "width", "y", "x_lo", "x_hi"]
 
@@ -47,10 +47,13 @@ FEATURES_SCHEMA = T.StructType([
     T.StructField("x_hi", T.IntegerType()),
     T.StructField("cx", T.DoubleType()),
     T.StructField("u", T.DoubleType()),
+    T.StructField("mean_v", T.DoubleType()),
+    T.StructField("glare_share", T.DoubleType()),
 ])
 
 
-def _feature_batch(kind, fid, h, w, readable, y=None, x_lo=None, x_hi=None, cx=None, u=None):
+def _feature_batch(kind, fid, h, w, readable, y=None, x_lo=None, x_hi=None, cx=None, u=None,
+                   mean_v=None, glare=None):
     n = len(kind)
 
     def nulls(arr, typ):
@@ -60,7 +63,8 @@ def _feature_batch(kind, fid, h, w, readable, y=None, x_lo=None, x_hi=None, cx=N
         pa.array(kind, pa.int32()), pa.array(fid, pa.int64()), pa.array(h, pa.int32()),
         pa.array(w, pa.int32()), pa.array(readable, pa.bool_()), nulls(y, pa.int32()),
         nulls(x_lo, pa.int32()), nulls(x_hi, pa.int32()), nulls(cx, pa.float64()),
-        nulls(u, pa.float64())], names=FEATURES_SCHEMA.fieldNames())
+        nulls(u, pa.float64()), nulls(mean_v, pa.float64()), nulls(glare, pa.float64())],
+        names=FEATURES_SCHEMA.fieldNames())
 
 
 def _features_fn(lo, hi, dark, want_runs, want_finder):
@@ -71,9 +75,11 @@ def _features_fn(lo, hi, dark, want_runs, want_finder):
             for fid, h, w, c, data in zip(cols["file_id"], cols["height"], cols["width"],
                                           cols["n_channels"], cols["data"]):
                 bgr = as_bgr(data, h or 0, w or 0, c or 0)
-                out.append(_feature_batch([PHOTO], [fid], [h], [w], [bgr is not None]))
                 if bgr is None:
+                    out.append(_feature_batch([PHOTO], [fid], [h], [w], [False]))
                     continue
+                mean_v, glare = light_stats(bgr)
+                out.append(_feature_batch([PHOTO], [fid], [h], [w], [True], mean_v=[mean_v], glare=[glare]))
                 if want_runs:
                     ys, a, b = mask_runs(in_hsv_range(bgr, lo, hi))
                     n = len(ys)
@@ -96,8 +102,8 @@ def photo_features(files: DataFrame, lo=ORANGE_LO, hi=ORANGE_HI, dark: int = 128
                    want_runs: bool = True, want_finder: bool = True) -> DataFrame:
     """One pass over the pixels emitting everything the shelf search needs.
 
-    For each photo_files row: a photo row (size and readable flag); for readable
-    photos, the runs of pixels inside the HSV range ``lo``..``hi`` and the
+    For each photo_files row: a photo row (size, readable flag and, when
+    readable, mean brightness and glare share); for readable photos, the runs of pixels inside the HSV range ``lo``..``hi`` and the
     scanline hits of the QR finder pattern (pixels darker than ``dark``).
     Decoding happens once per photo, inside a narrow ``mapInArrow`` job; pixel
     bytes are never shuffled and only these small rows leave the task.
@@ -124,8 +130,9 @@ def feature_runs(features: DataFrame) -> DataFrame:
     return features.filter(F.col("kind") == RUN).select(*RUN_COLUMNS)
 
 
-def feature_photos(features: DataFrame) -> DataFrame:
-    return features.filter(F.col("kind") == PHOTO).select("file_id", "height", "width", "readable")
+def feature_photos(features: DataFrame, with_light: bool = False) -> DataFrame:
+    cols = ["file_id", "height", "width", "readable"] + (["mean_v", "glare_share"] if with_light else [])
+    return features.filter(F.col("kind") == PHOTO).select(*cols)
 
 
 def segment_colour(files: DataFrame, lo=ORANGE_LO, hi=ORANGE_HI) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfscope.operators import shelves
+from shelfscope.operators import causes, masks, qr, shelves
 from shelfscope.plans import audit
 from shelfscope.session import materialize
 from shelfscope.sources import tables
@@ -153,6 +153,50 @@ def sample_for_review(spark: SparkSession, base: str, fraction: float = 0.05, se
 
 
 
+def review_majority_reason(spark: SparkSession, base: str) -> DataFrame:
+    """Per file: the reason code most abnormal-flag reviews give (ties: lowest code)."""
+    revs = tables.reviews(spark, base).filter((F.col("flag") == 3) & F.col("reason_code").isNotNull())
+    counts = revs.groupBy("file_id", "reason_code").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("file_id").agg(
+        F.max_by("reason_code", F.struct(F.col("n"), -F.col("reason_code"))).alias("review_reason_code"))
+
+
+def abnormal_measures(files: DataFrame) -> DataFrame:
+    """Verdict plus light, orange and QR-marker measures per photo, from one pixel pass."""
+    search = audit.shelf_search(files)
+    verdicts = audit.verdicts_of(search)
+    light = masks.feature_photos(search.features, with_light=True).select(
+        "file_id", "height", "width", "mean_v", "glare_share")
+    orange = masks.lit_pixel_counts(search.photos, search.runs).select(
+        "file_id", F.col("lit_share").alias("orange_share"))
+    markers = qr.finder_markers(qr.finder_hits(search.features)).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("qr_markers"))
+    return (verdicts.join(light, "file_id", "left").join(orange, "file_id", "left")
+            .join(markers, "file_id", "left").join(search.qr, "file_id", "left")
+            .withColumn("qr_markers", F.coalesce("qr_markers", F.lit(0).cast("long")))
+            .withColumn("orange_share", F.coalesce("orange_share", F.lit(0.0)))
+            .withColumn("has_qr", F.coalesce("has_qr", F.lit(False))))
+
+
+def classify_abnormal_cause(spark: SparkSession, base: str) -> DataFrame:
+    """Each abnormal photo with its likely cause and the reviewers' majority reason.
+
+    The measures come from the audit's own pixel pass (brightness, glare,
+    orange share, square QR markers), so no photo is decoded again. The nine-row
+    reason table is fixed in size and is broadcast.
+    """
+    found = causes.abnormal_causes(abnormal_measures(tables.photo_files(spark, base)))
+    labels = F.broadcast(tables.reason_codes(spark, base).select("reason_code", "label"))
+    review = review_majority_reason(spark, base)
+    out = (found.join(labels, "reason_code", "left")
+           .join(review, "file_id", "left")
+           .join(labels.select(F.col("reason_code").alias("review_reason_code"),
+                               F.col("label").alias("review_cause")), "review_reason_code", "left"))
+    return out.select("file_id", "readable", "n_bars", "mean_v", "glare_share", "orange_share",
+                      "qr_markers", "reason_code", F.col("label").alias("cause"),
+                      "review_reason_code", "review_cause")
+
+
 # Reference SQL (DuckDB) for the review jobs SQL can state exactly.
 CONFLICTING_REVIEWS_SQL = """
 SELECT file_id, CAST(count(*) AS BIGINT) AS n_reviews,
