@@ -22,6 +22,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfscope.operators import sequences
 from shelfscope.plans import audit
 from shelfscope.session import materialize, output_dir
 from shelfscope.sources import tables
@@ -240,50 +241,45 @@ def latest_status_rows(audits: DataFrame) -> DataFrame:
                       "cur.vacancy_rate", "n_usable")
 
 
-def upsert_latest_status(new_audits: DataFrame, path: str) -> DataFrame:
-    """Merge newly appended audits into the status table at ``path``.
+def upsert_latest_status(new_audits: DataFrame, audit_path: str, status_path: str) -> DataFrame:
+    """Merge new upload audits into the audit table and refresh the status table.
 
-    A shelf's row is replaced only by a later upload (received_at, then
-    upload_id); ``n_usable`` adds the new uploads' count.
+    Audits are keyed by upload_id (``upsert_partitioned``), so loading the same
+    or overlapping slices again changes nothing. The status table is then
+    folded from the audit table: a shelf's row moves only to a later upload
+    (received_at, then upload_id), so an older upload arriving late never
+    replaces a newer one, and ``n_usable`` counts each upload once.
     """
+    upsert_partitioned(new_audits, audit_path, "upload_id", "upload_day")
     spark = new_audits.sparkSession
-    fresh = latest_status_rows(new_audits)
-    try:
-        old = spark.read.parquet(path)
-    except Exception:
-        old = None
-    if old is not None:
-        both = old.unionByName(fresh)
-        latest = F.struct("upload_id", "file_id", "received_at", "total_area", "vacancy_rate")
-        fresh = (both.groupBy("shelf_id")
-                 .agg(F.max_by(latest, F.struct("received_at", "upload_id")).alias("cur"),
-                      F.sum("n_usable").alias("n_usable"))
-                 .select("shelf_id", "cur.upload_id", "cur.file_id", "cur.received_at", "cur.total_area",
-                         "cur.vacancy_rate", "n_usable"))
-    fresh = materialize(fresh)
-    fresh.write.mode("overwrite").parquet(path)
-    return fresh
+    status = materialize(latest_status_rows(spark.read.parquet(audit_path)))
+    status.write.mode("overwrite").parquet(status_path)
+    return status
 
 
 def latest_shelf_status(spark: SparkSession, base: str) -> DataFrame:
-    """Per shelf, its latest usable audit and count of usable uploads."""
-    return latest_status_rows(audited_uploads(spark, base))
+    """Per shelf, its latest usable audit and count of usable uploads; upserted if configured."""
+    audits = audited_uploads(spark, base)
+    out = output_dir(spark, "shelf_status")
+    if out:
+        return upsert_latest_status(audits, f"{out}/audits", f"{out}/status")
+    return latest_status_rows(audits)
 
 
 def shelf_vacancy_history(spark: SparkSession, base: str) -> DataFrame:
     """Each usable audit of a shelf in arrival order with the previous one and the change.
 
-    The window runs per shelf; a hot shelf's rows land in one task, which is
-    inherent in ordering one shelf's history, and the rows are narrow.
+    One shelf may hold a large share of all uploads, so the history is not a
+    window per shelf (one task per shelf) but ``sequences.ordered_links``,
+    which range-partitions the rows and splits a hot shelf over many tasks.
     """
-    rows = usable_shelf_audits(audited_uploads(spark, base))
-    w = Window.partitionBy("shelf_id").orderBy("received_at", "upload_id")
-    prev_rate = F.lag("vacancy_rate").over(w)
-    return rows.select("shelf_id", "upload_id", "received_at",
-                       F.row_number().over(w).cast("long").alias("seq"),
-                       F.lag("upload_id").over(w).alias("prev_upload_id"),
-                       "vacancy_rate", prev_rate.alias("prev_rate"),
-                       (F.col("vacancy_rate") - prev_rate).alias("delta"))
+    rows = usable_shelf_audits(audited_uploads(spark, base)).select(
+        "shelf_id", "upload_id", "received_at", "vacancy_rate")
+    linked = sequences.ordered_links(rows, "shelf_id", ["received_at", "upload_id"],
+                                     ["upload_id", "vacancy_rate"])
+    return linked.select("shelf_id", "upload_id", "received_at", "seq",
+                         F.col("prev_upload_id"), "vacancy_rate", F.col("prev_vacancy_rate").alias("prev_rate"),
+                         (F.col("vacancy_rate") - F.col("prev_vacancy_rate")).alias("delta"))
 
 
 def stale_shelves(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
