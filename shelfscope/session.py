@@ -56,15 +56,17 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers of ``spark``.
+    """Make this package importable in the Python workers of a local session.
 
-    The package's modules are zipped once per application on the driver and
-    distributed with ``addPyFile``, so tasks can import them wherever the
-    driver process was started.
+    On a local master the package is zipped once per application and added
+    with ``addPyFile``, so tasks can import it wherever the driver process was
+    started. On a cluster the package is shipped at submission instead
+    (``spark-submit --py-files shelfscope.zip`` or an installed wheel), and
+    nothing is written to the driver's local disk here.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     root = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(root)
