@@ -15,46 +15,53 @@ from shelfscope.functions.pixels import runs_to_mask
 # starting with the right-hand one.
 _DY = (0, -1, -1, -1, 0, 1, 1, 1)
 _DX = (1, 1, 0, -1, -1, -1, 0, 1)
-_DIR = {(dy, dx): k for k, (dy, dx) in enumerate(zip(_DY, _DX))}
 
 
-def _follow(f: np.ndarray, i: int, j: int, i2: int, j2: int, nbd: int) -> list[tuple[int, int]]:
-    """Follow one border from (i, j), entering from neighbour (i2, j2)."""
-    start = _DIR[(i2 - i, j2 - j)]
+def _follow(f: list, p: int, p2: int, nbd: int, off: tuple, direction: dict) -> list[int]:
+    """Follow one border from flat index ``p``, entering from neighbour ``p2``.
+
+    ``f`` is the padded mask flattened row by row (a plain list, for fast
+    scalar access); ``off`` holds the flat offsets of the eight neighbours and
+    ``direction`` maps an offset back to its neighbour number. Pixels on the
+    border are relabelled as the algorithm prescribes: ``-nbd`` when their
+    right-hand neighbour is unlit, ``nbd`` when they were still unvisited.
+    """
+    start = direction[p2 - p]
     found = -1
     for k in range(8):
-        d = (start - k) % 8
-        if f[i + _DY[d], j + _DX[d]] != 0:
+        d = (start - k) & 7
+        if f[p + off[d]] != 0:
             found = d
             break
     if found < 0:
-        f[i, j] = -nbd
-        return [(i, j)]
-    i1, j1 = i + _DY[found], j + _DX[found]
-    i2, j2, i3, j3 = i1, j1, i, j
+        f[p] = -nbd
+        return [p]
+    p1 = p + off[found]
+    p2, p3 = p1, p
     chain = []
+    append = chain.append
     while True:
-        d = _DIR[(i2 - i3, j2 - j3)]
+        d = direction[p2 - p3]
         right_zero = False
         for k in range(1, 9):
             dd = (d + k) & 7
-            ni, nj = i3 + _DY[dd], j3 + _DX[dd]
-            if f[ni, nj] != 0:
-                i4, j4 = ni, nj
+            q = p3 + off[dd]
+            if f[q] != 0:
+                p4 = q
                 break
             if dd == 0:
                 right_zero = True
         if right_zero:
-            f[i3, j3] = -nbd
-        elif f[i3, j3] == 1:
-            f[i3, j3] = nbd
-        chain.append((i3, j3))
-        if i4 == i and j4 == j and i3 == i1 and j3 == j1:
+            f[p3] = -nbd
+        elif f[p3] == 1:
+            f[p3] = nbd
+        append(p3)
+        if p4 == p and p3 == p1:
             return chain
-        i2, j2, i3, j3 = i3, j3, i4, j4
+        p2, p3 = p3, p4
 
 
-def _turning_points(chain: list[tuple[int, int]]) -> np.ndarray:
+def _turning_points(chain: np.ndarray) -> np.ndarray:
     pts = np.asarray(chain, dtype=np.int32)
     if len(pts) < 3:
         return pts
@@ -73,31 +80,33 @@ def trace_borders(ys, x_lo, x_hi, height: int, width: int):
     order of each border's first pixel with an outer border before a hole
     border. ``points`` is an (n, 2) array of (x, y) turning points.
     """
-    f = runs_to_mask(ys, x_lo, x_hi, height, width, pad=1)
+    stride = width + 2
+    f = runs_to_mask(ys, x_lo, x_hi, height, width, pad=1).ravel().tolist()
+    off = tuple(dy * stride + dx for dy, dx in zip(_DY, _DX))
+    direction = {o: k for k, o in enumerate(off)}
     order = np.lexsort((np.asarray(x_lo), np.asarray(ys)))
     borders = []
     nbd = 1
     for idx in order:
-        i = int(ys[idx]) + 1
-        a = int(x_lo[idx]) + 1
-        b = int(x_hi[idx]) + 1
+        row = (int(ys[idx]) + 1) * stride
+        a = row + int(x_lo[idx]) + 1
+        b = row + int(x_hi[idx]) + 1
         # Only run ends can start a border: an outer border starts where the
         # left neighbour is unlit, a hole border where the right one is.
-        if f[i, a] == 1:
+        if f[a] == 1:
             nbd += 1
-            chain = _follow(f, i, a, i, a - 1, nbd)
-            borders.append((False, chain))
-        elif a == b and f[i, a] >= 1:
+            borders.append((False, _follow(f, a, a - 1, nbd, off, direction)))
+        elif a == b and f[a] >= 1:
             nbd += 1
-            chain = _follow(f, i, a, i, a + 1, nbd)
-            borders.append((True, chain))
-        if b > a and f[i, b] >= 1:
+            borders.append((True, _follow(f, a, a + 1, nbd, off, direction)))
+        if b > a and f[b] >= 1:
             nbd += 1
-            chain = _follow(f, i, b, i, b + 1, nbd)
-            borders.append((True, chain))
+            borders.append((True, _follow(f, b, b + 1, nbd, off, direction)))
     out = []
     for is_hole, chain in borders:
-        pts = _turning_points(chain)
+        flat = np.asarray(chain, dtype=np.int64)
+        rows, cols = np.divmod(flat, stride)
+        pts = _turning_points(np.stack([rows, cols], axis=1))
         out.append((is_hole, np.stack([pts[:, 1] - 1, pts[:, 0] - 1], axis=1)))
     return out
 

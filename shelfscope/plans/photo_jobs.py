@@ -40,7 +40,7 @@ def validate_photo_files(spark: SparkSession, base: str) -> DataFrame:
     are written there as well.
     """
     checks = photo_source.validate_photo_files(tables.photo_files(spark, base))
-    out = output_dir(spark, "photo_file_checks")
+    out = output_dir(spark, "photo_file_checks", base)
     if out:
         photo_source.write_file_checks(checks, out)
     return checks
@@ -186,7 +186,7 @@ def audit_photos(spark: SparkSession, base: str) -> DataFrame:
 def write_report(spark: SparkSession, base: str) -> DataFrame:
     """Report rows of the audit; written to the configured output folder if any."""
     audits = audit.audit_photos(spark, base)
-    out = output_dir(spark, "audit_report")
+    out = output_dir(spark, "audit_report", base)
     if out:
         audits = materialize(audits)
         return audit.write_report(audits, out)

@@ -95,7 +95,7 @@ def ingest_uploads(spark: SparkSession, base: str) -> DataFrame:
     (and schema rejects) to ``quarantine``.
     """
     cleaned, rejected = ingest(spark, base)
-    out = output_dir(spark, "uploads")
+    out = output_dir(spark, "uploads", base)
     if out:
         kept = materialize(cleaned)
         kept.filter(F.col("status") == "ok").write.mode("overwrite").parquet(f"{out}/clean")
@@ -165,7 +165,7 @@ def upsert_partitioned(new: DataFrame, path: str, key: str, partition: str) -> N
 def audit_uploads(spark: SparkSession, base: str) -> DataFrame:
     """Audit every distinct upload; write the audit table and quarantine if configured."""
     good, quarantine = audit_upload_rows(tables.uploads(spark, base), tables.photo_files(spark, base))
-    out = output_dir(spark, "upload_audits")
+    out = output_dir(spark, "upload_audits", base)
     if out:
         good = materialize(good)
         upsert_partitioned(good, f"{out}/audits", "upload_id", "upload_day")
@@ -194,7 +194,7 @@ def fold_crawls(crawl_rows: DataFrame) -> DataFrame:
 def build_shelf_registry(spark: SparkSession, base: str) -> DataFrame:
     """Fold the crawl log into one current row per shelf; upsert it if configured."""
     crawl_rows = tables.crawls(spark, base)
-    out = output_dir(spark, "shelf_registry")
+    out = output_dir(spark, "shelf_registry", base)
     if out:
         return upsert_registry(crawl_rows, out)
     return fold_crawls(crawl_rows)
@@ -260,7 +260,7 @@ def upsert_latest_status(new_audits: DataFrame, audit_path: str, status_path: st
 def latest_shelf_status(spark: SparkSession, base: str) -> DataFrame:
     """Per shelf, its latest usable audit and count of usable uploads; upserted if configured."""
     audits = audited_uploads(spark, base)
-    out = output_dir(spark, "shelf_status")
+    out = output_dir(spark, "shelf_status", base)
     if out:
         return upsert_latest_status(audits, f"{out}/audits", f"{out}/status")
     return latest_status_rows(audits)

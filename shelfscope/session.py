@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -109,20 +110,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return kept
 
 
-def output_dir(spark: SparkSession, name: str) -> str | None:
-    """Folder where job ``name`` writes its tables when no path is passed.
+def output_dir(spark: SparkSession, name: str, base: str | None = None) -> str | None:
+    """Folder where job ``name`` writes its tables for the input folder ``base``.
 
     Taken from the session setting ``shelfscope.output.dir``, else a folder
     beside the shared checkpoint folder; None when neither is configured, in
-    which case jobs only return their rows.
+    which case jobs only return their rows. Each input folder gets its own
+    subfolder, so tables upserted from different inputs never mix.
     """
-    base = spark.conf.get("shelfscope.output.dir", None)
-    if not base:
+    root = spark.conf.get("shelfscope.output.dir", None)
+    if not root:
         ckpt = spark.conf.get("spark.checkpoint.dir", None)
         if not ckpt:
             return None
-        base = f"{ckpt.rstrip('/')}/shelfscope-output"
-    return f"{base.rstrip('/')}/{name}"
+        root = f"{ckpt.rstrip('/')}/shelfscope-output"
+    folder = f"{root.rstrip('/')}/{name}"
+    if base is not None:
+        folder += "-" + hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
+    return folder
 
 
 def staging_path(base: str, label: str) -> str:
