@@ -84,15 +84,25 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
+    """The checkpoint folder for ``materialize``.
+
+    The shared folder the cluster names in ``spark.checkpoint.dir`` when set.
+    A local session without one gets a fresh folder of its own; a cluster
+    without one gets None, and ``materialize`` persists instead.
+    """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        sc = spark.sparkContext
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured
-    existing = spark.sparkContext.getCheckpointDir()
-    return existing or None
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfscope-ckpt-"))
+        return sc.getCheckpointDir()
+    return None
 
 
 def materialize(df: DataFrame) -> DataFrame:
