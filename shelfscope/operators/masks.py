@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfscope.functions.pixels import (ORANGE_HI, ORANGE_LO, as_bgr, finder_candidates,
-                                          in_hsv_range, light_stats, mask_runs)
+from shelfscope.functions.pixels import (ORANGE_HI, ORANGE_LO, PixelPlanes, as_bgr, finder_candidates,
+                                          light_stats, mask_runs)
 
 RUN_COLUMNS = ["file_id", "height", "width", "y", "x_lo", "x_hi"]
 
@@ -52,49 +52,69 @@ FEATURES_SCHEMA = T.StructType([
 ])
 
 
-def _feature_batch(kind, fid, h, w, readable, y=None, x_lo=None, x_hi=None, cx=None, u=None,
-                   mean_v=None, glare=None):
-    n = len(kind)
-
-    def nulls(arr, typ):
-        return pa.nulls(n, typ) if arr is None else pa.array(arr, typ)
-
-    return pa.RecordBatch.from_arrays([
-        pa.array(kind, pa.int32()), pa.array(fid, pa.int64()), pa.array(h, pa.int32()),
-        pa.array(w, pa.int32()), pa.array(readable, pa.bool_()), nulls(y, pa.int32()),
-        nulls(x_lo, pa.int32()), nulls(x_hi, pa.int32()), nulls(cx, pa.float64()),
-        nulls(u, pa.float64()), nulls(mean_v, pa.float64()), nulls(glare, pa.float64())],
-        names=FEATURES_SCHEMA.fieldNames())
+class _FeatureRows:
+    """Column buffers for the feature rows of one input batch, built into one Arrow batch."""
+
+    NUMERIC = [("kind", np.int32, pa.int32()), ("file_id", np.int64, pa.int64()),
+               ("height", np.int32, pa.int32()), ("width", np.int32, pa.int32()),
+               ("y", np.int32, pa.int32()), ("x_lo", np.int32, pa.int32()), ("x_hi", np.int32, pa.int32()),
+               ("cx", np.float64, pa.float64()), ("u", np.float64, pa.float64()),
+               ("mean_v", np.float64, pa.float64()), ("glare_share", np.float64, pa.float64())]
+
+    def __init__(self):
+        self.parts = {name: [] for name, _, _ in self.NUMERIC}
+        self.valid = {name: [] for name, _, _ in self.NUMERIC}
+        self.readable = []
+
+    def add(self, n, readable, **cols):
+        for name, dtype, _ in self.NUMERIC:
+            value = cols.get(name)
+            if value is None:
+                self.parts[name].append(np.zeros(n, dtype))
+                self.valid[name].append(np.zeros(n, bool))
+            else:
+                self.parts[name].append(np.broadcast_to(np.asarray(value, dtype), (n,)))
+                self.valid[name].append(np.ones(n, bool))
+        self.readable.append(np.full(n, readable))
+
+    def batch(self) -> pa.RecordBatch:
+        arrays = {}
+        for name, _, typ in self.NUMERIC:
+            values = np.concatenate(self.parts[name])
+            valid = np.concatenate(self.valid[name])
+            arrays[name] = pa.array(values, typ, mask=~valid) if not valid.all() else pa.array(values, typ)
+        arrays["readable"] = pa.array(np.concatenate(self.readable), pa.bool_())
+        return pa.RecordBatch.from_arrays([arrays[n] for n in FEATURES_SCHEMA.fieldNames()],
+                                          names=FEATURES_SCHEMA.fieldNames())
 
 
 def _features_fn(lo, hi, dark, want_runs, want_finder):
     def run(batches):
         for batch in batches:
             cols = batch.to_pydict()
-            out = []
+            out = _FeatureRows()
             for fid, h, w, c, data in zip(cols["file_id"], cols["height"], cols["width"],
                                           cols["n_channels"], cols["data"]):
                 bgr = as_bgr(data, h or 0, w or 0, c or 0)
                 if bgr is None:
-                    out.append(_feature_batch([PHOTO], [fid], [h], [w], [False]))
+                    out.add(1, False, kind=PHOTO, file_id=fid, height=h, width=w)
                     continue
-                mean_v, glare = light_stats(bgr)
-                out.append(_feature_batch([PHOTO], [fid], [h], [w], [True], mean_v=[mean_v], glare=[glare]))
+                planes = PixelPlanes(bgr)
+                mean_v, glare = light_stats(bgr, planes)
+                out.add(1, True, kind=PHOTO, file_id=fid, height=h, width=w, mean_v=mean_v,
+                        glare_share=glare)
                 if want_runs:
-                    ys, a, b = mask_runs(in_hsv_range(bgr, lo, hi))
-                    n = len(ys)
-                    if n:
-                        out.append(_feature_batch(np.full(n, RUN), np.full(n, fid), np.full(n, h),
-                                                  np.full(n, w), np.ones(n, bool), ys, a, b))
+                    ys, a, b = mask_runs(planes.in_range(lo, hi))
+                    if len(ys):
+                        out.add(len(ys), True, kind=RUN, file_id=fid, height=h, width=w, y=ys,
+                                x_lo=a, x_hi=b)
                 if want_finder:
-                    fy, fx, fu = finder_candidates(bgr, dark)
-                    n = len(fy)
-                    if n:
-                        out.append(_feature_batch(np.full(n, FINDER), np.full(n, fid),
-                                                  np.full(n, h), np.full(n, w), np.ones(n, bool),
-                                                  fy, cx=fx, u=fu))
-            if out:
-                yield pa.Table.from_batches(out).combine_chunks().to_batches()[0]
+                    fy, fx, fu = finder_candidates(bgr, dark, planes.v)
+                    if len(fy):
+                        out.add(len(fy), True, kind=FINDER, file_id=fid, height=h, width=w, y=fy,
+                                cx=fx, u=fu)
+            if out.readable:
+                yield out.batch()
     return run
 
 

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.operators.masks import FINDER
+from shelfscope.operators.masks import FINDER, by_photo
 
 
 def finder_hits(features: DataFrame) -> DataFrame:
-    return features.filter(F.col("kind") == FINDER).select("file_id", "y", "cx", "u")
+    """Scanline hits, partitioned by photo so the marker windows spread over tasks."""
+    return by_photo(features.filter(F.col("kind") == FINDER).select("file_id", "y", "cx", "u"))
 
 
 def finder_markers(hits: DataFrame) -> DataFrame:
