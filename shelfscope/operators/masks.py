@@ -176,15 +176,19 @@ def merge_runs(runs: DataFrame) -> DataFrame:
             .select(*RUN_COLUMNS))
 
 
-def dilate_mask(runs: DataFrame, kw: int = 6, kh: int = 3, iterations: int = 1) -> DataFrame:
+def dilate_mask(runs: DataFrame, kw: int = 6, kh: int = 3, iterations: int = 1,
+                premerge: bool = False) -> DataFrame:
     """Dilate with a ``kw`` x ``kh`` rectangle anchored at its centre, ``iterations`` times.
 
     An output pixel (x, y) is lit iff an input pixel (x + dx, y + dy) is, with
     dx from -(kw // 2) to kw - 1 - kw // 2 and likewise for dy, repeated. For
-    runs that is: widen [a, b] to [a - k*left, b + k*right] and merge, then copy
-    each run to the k*kh//2 rows around it and merge again, clipping to the
-    frame. Separating the axes merges the widened runs before they are copied,
-    which keeps the copied row count small.
+    runs that is: widen [a, b] to [a - k*left, b + k*right], copy each run to
+    the rows around it, clip to the frame and merge.
+
+    By default the copies are merged once (one sort). ``premerge`` merges the
+    widened runs before copying them too, which only pays off for masks so
+    dense that widening joins most runs; on shelf bars and on edge masks of
+    shelf photos the single merge measured faster.
     """
     ax, ay = kw // 2, kh // 2
     left, right = (kw - 1 - ax) * iterations, ax * iterations
@@ -193,9 +197,9 @@ def dilate_mask(runs: DataFrame, kw: int = 6, kh: int = 3, iterations: int = 1)
         "file_id", "height", "width", "y",
         F.greatest(F.col("x_lo") - left, F.lit(0)).alias("x_lo"),
         F.least(F.col("x_hi") + right, F.col("width") - 1).alias("x_hi"))
-    rows = merge_runs(widened)
     if up == 0 and down == 0:
-        return rows
+        return merge_runs(widened)
+    rows = merge_runs(widened) if premerge else widened
     copied = rows.select(
         "file_id", "height", "width",
         F.explode(F.sequence(F.greatest(F.col("y") - up, F.lit(0)),

@@ -127,3 +127,15 @@ def test_morphology_ignores_partitioning(random_masks):
     a = masks.product_mask(runs.repartition(1)).orderBy("file_id", "y", "x_lo").collect()
     b = masks.product_mask(runs.repartition(7, F.col("y"))).orderBy("file_id", "y", "x_lo").collect()
     assert a == b
+
+
+def test_dilate_with_premerge_matches_dense(random_masks):
+    shapes, runs = random_masks
+    for k in (1, 2):
+        got, rows = per_photo(masks.dilate_mask(runs, iterations=k, premerge=True), shapes)
+        assert_maximal(rows)
+        for fid, m in shapes.items():
+            want = m
+            for _ in range(k):
+                want = dilate_dense(want)
+            assert np.array_equal(got[fid], want), fid
