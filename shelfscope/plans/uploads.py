@@ -113,11 +113,11 @@ UPLOAD_AUDIT_COLUMNS = ["upload_id", "shelf_id", "shop_id", "file_id", "uploaded
                         "total_area", "stocked_area", "vacancy_rate"]
 
 
-def audit_upload_rows(ups: DataFrame, files: DataFrame, audits: DataFrame | None = None):
+def audit_upload_rows(ups: DataFrame, files: DataFrame | None, audits: DataFrame | None = None):
     """Audit rows for distinct uploads and the quarantined uploads with reasons.
 
     ``ups`` are upload rows (copies allowed); ``files`` a photo_files-shaped
-    table; ``audits`` optional precomputed ``audit_files`` rows.
+    table, unused when ``audits`` (precomputed ``audit_files`` rows) is given.
     """
     ups = ups.dropDuplicates(["upload_id"])
     if audits is None:
