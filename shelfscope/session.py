@@ -124,13 +124,14 @@ def output_dir(spark: SparkSession, name: str, base: str | None = None) -> str |
     """Folder where job ``name`` writes its tables for the input folder ``base``.
 
     Taken from the session setting ``shelfscope.output.dir``, else a folder
-    beside the shared checkpoint folder; None when neither is configured, in
-    which case jobs only return their rows. Each input folder gets its own
+    beside the checkpoint folder (the cluster's shared one, or a local
+    session's own); None on a cluster where neither is configured, in which
+    case jobs only return their rows. Each input folder gets its own
     subfolder, so tables upserted from different inputs never mix.
     """
     root = spark.conf.get("shelfscope.output.dir", None)
     if not root:
-        ckpt = spark.conf.get("spark.checkpoint.dir", None)
+        ckpt = checkpoint_dir(spark)
         if not ckpt:
             return None
         root = f"{ckpt.rstrip('/')}/shelfscope-output"
