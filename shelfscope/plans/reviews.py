@@ -143,6 +143,7 @@ def sample_for_review(spark: SparkSession, base: str, fraction: float = 0.05, se
             .withColumn("k", F.greatest(F.lit(1), F.round(F.col("m") * fraction)).cast("long")))
     hist = hist.withColumn("_before", F.col("_after") - F.col("c"))
     plan = hist.select("flag", "_bucket", "k", "_before", "_after")
+    # At most three flags times ``buckets`` rows, whatever the data size.
     tagged = audits.join(F.broadcast(plan), ["flag", "_bucket"])
     whole = tagged.filter(F.col("_after") <= F.col("k"))
     edge = tagged.filter((F.col("_before") < F.col("k")) & (F.col("_after") > F.col("k")))

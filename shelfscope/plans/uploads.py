@@ -153,6 +153,7 @@ def upsert_partitioned(new: DataFrame, path: str, key: str, partition: str) -> N
         existing = None
     merged = new
     if existing is not None:
+        # One row per calendar day touched: bounded by the days in the batch.
         touched = new.select(partition).distinct()
         keep = (existing.join(F.broadcast(touched), partition, "left_semi")
                 .join(new.select(key), key, "left_anti"))
