@@ -307,6 +307,37 @@ def bar_count_vs_registry(spark: SparkSession, base: str) -> DataFrame:
                          (diff == 0).alias("matches"))
 
 
+def bar_layout_outliers(spark: SparkSession, base: str, min_uploads: int = 3,
+                        min_gap: int = 2) -> DataFrame:
+    """Uploads whose bar count is far from the usual count for the claimed shelf.
+
+    A shelf keeps its levels between photos, so an upload showing ``min_gap``
+    or more bars fewer or more than the shelf's median is likely a cut-off
+    photo or a photo of another shelf. Only readable uploads with bars
+    (flags 1 and 3) count, and shelves with at least ``min_uploads`` of them.
+
+    The median is exact and skew-safe: uploads are first counted per (shelf,
+    bar count), which combines map-side, and a window over each shelf's few
+    distinct counts finds the lower median (the smallest count reaching half
+    of the shelf's uploads).
+    """
+    rows = audited_uploads(spark, base).filter(
+        F.col("readable") & F.col("flag").isin(1, 3) & (F.col("n_bars") > 0) & F.col("shelf_id").isNotNull())
+    counts = rows.groupBy("shelf_id", "n_bars").agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy("shelf_id").orderBy("n_bars")
+    cum = (counts.withColumn("cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+           .withColumn("total", F.sum("c").over(Window.partitionBy("shelf_id"))))
+    medians = (cum.filter(F.col("total") >= min_uploads)
+               .groupBy("shelf_id")
+               .agg(F.min(F.when(F.col("cum") * 2 >= F.col("total"), F.col("n_bars"))).alias("median_bars"),
+                    F.first("total").alias("n_uploads")))
+    joined = rows.join(medians, "shelf_id")
+    gap = F.col("n_bars") - F.col("median_bars")
+    return joined.filter(F.abs(gap) >= min_gap).select(
+        "upload_id", "shelf_id", "file_id", "received_at", "flag", "n_bars", "median_bars", "n_uploads",
+        gap.alias("gap"))
+
+
 def shelf_shop_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Uploads whose shop is not the registry owner of the claimed shelf."""
     ups = tables.distinct_uploads(spark, base).filter(F.col("shelf_id").isNotNull())

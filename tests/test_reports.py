@@ -139,3 +139,19 @@ def test_approximate_reports(spark, odd, audited, cities):
     for r in uploads.approx_distinct_shelves_daily(spark, odd).collect():
         exact = len(shelves[r.day])
         assert abs(r.n_shelves - exact) <= 0.15 * exact
+
+
+def test_bar_layout_outliers(spark, odd, audited):
+    per = collections.defaultdict(list)
+    for r in audited:
+        if r.readable and r.flag in (1, 3) and r.n_bars > 0 and r.shelf_id is not None:
+            per[r.shelf_id].append(r)
+    want = set()
+    for shelf, rs in per.items():
+        if len(rs) < 3:
+            continue
+        bars = sorted(r.n_bars for r in rs)
+        median = bars[(len(bars) + 1) // 2 - 1]
+        want |= {(r.upload_id, median) for r in rs if abs(r.n_bars - median) >= 2}
+    got = {(r.upload_id, r.median_bars) for r in uploads.bar_layout_outliers(spark, odd).collect()}
+    assert got == want
