@@ -198,6 +198,22 @@ def classify_abnormal_cause(spark: SparkSession, base: str) -> DataFrame:
                       "review_reason_code", "review_cause")
 
 
+def abnormal_cause_agreement(spark: SparkSession, base: str) -> DataFrame:
+    """How often the automatic cause of an abnormal photo matches the reviewers' reason.
+
+    One row per (cause, review_cause) pair among abnormal photos that
+    reviewers gave a reason for, with the count and its share of the cause's
+    reviewed photos; the basis for tuning the cause thresholds.
+    """
+    rows = classify_abnormal_cause(spark, base).filter(F.col("review_reason_code").isNotNull())
+    counts = rows.groupBy("reason_code", "cause", "review_reason_code", "review_cause").agg(
+        F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("reason_code"))
+    return counts.select("reason_code", "cause", "review_reason_code", "review_cause", "n",
+                         (F.col("n") / total).alias("share"),
+                         (F.col("reason_code") == F.col("review_reason_code")).alias("agrees"))
+
+
 # Reference SQL (DuckDB) for the review jobs SQL can state exactly.
 CONFLICTING_REVIEWS_SQL = """
 SELECT file_id, CAST(count(*) AS BIGINT) AS n_reviews,

@@ -72,3 +72,16 @@ def test_annotations(spark, sf001):
     shelf = [r for r in rows if r.layer == "shelf"][0]
     v = verdicts[shelf.file_id]
     assert [(p.x, p.y) for p in shelf.points] == [(v.x1, v.y1), (v.x1, v.y2), (v.x2, v.y2), (v.x2, v.y1)]
+
+
+def test_cause_agreement_sums(spark, odd):
+    causes = reviews.classify_abnormal_cause(spark, odd).collect()
+    table = reviews.abnormal_cause_agreement(spark, odd).collect()
+    reviewed = [r for r in causes if r.review_reason_code is not None]
+    assert sum(r.n for r in table) == len(reviewed)
+    assert sum(r.n for r in table if r.agrees) == sum(
+        r.reason_code == r.review_reason_code for r in reviewed)
+    shares = collections.defaultdict(float)
+    for r in table:
+        shares[r.reason_code] += r.share
+    assert all(abs(v - 1) < 1e-9 for v in shares.values())
