@@ -80,3 +80,26 @@ def test_label_blobs_ids_and_boxes(spark):
     rows = sorted(contours.label_blobs(runs_df(spark, m)).collect(), key=lambda r: r.blob_id)
     assert [(r.blob_id, r.n_pixels, r.x_min, r.x_max, r.y_min, r.y_max) for r in rows] == [
         (12, 4, 2, 5, 1, 2), (77, 4, 7, 8, 7, 8)]
+
+
+def test_area_ignores_start_direction_and_shift(spark):
+    from shelfscope.sources.tables import POLY
+    rng = np.random.default_rng(11)
+    rows = []
+    for pid in range(60):
+        n = int(rng.integers(1, 12))
+        pts = [(int(x), int(y)) for x, y in rng.integers(-50, 50, size=(n, 2))]
+        k = int(rng.integers(0, n))
+        dx, dy = (int(v) for v in rng.integers(-1000, 1000, size=2))
+        variants = [pts, pts[k:] + pts[:k], pts[::-1], [(x + dx, y + dy) for x, y in pts]]
+        for v, poly in enumerate(variants):
+            rows.append((pid, v, [{"x": x, "y": y} for x, y in poly]))
+    df = spark.createDataFrame(rows, f"file_id long, contour_id int, points {POLY.simpleString()}")
+    got = {}
+    for r in contours.contour_area(df).collect():
+        got.setdefault(r.file_id, {})[r.contour_id] = r.area
+    for pid, areas in got.items():
+        assert len(set(areas.values())) == 1, pid
+    for pid, v, pts in rows:
+        if v == 0:
+            assert got[pid][0] == shoelace([(p["x"], p["y"]) for p in pts])
