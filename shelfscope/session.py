@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
-import uuid
 import zipfile
 
 from pyspark import StorageLevel
@@ -141,6 +140,26 @@ def output_dir(spark: SparkSession, name: str, base: str | None = None) -> str |
     return folder
 
 
-def staging_path(base: str, label: str) -> str:
-    """A fresh folder name beside ``base`` for a staged write of this run."""
-    return f"{base.rstrip('/')}/_staging/{label}-{uuid.uuid4().hex}"
+_CODE_VERSION: list[str] = []
+
+
+def code_version() -> str:
+    """A short fingerprint of this package's source code.
+
+    Streaming checkpoints and the state they hold only fit the query code
+    that wrote them, so stream folders carry this tag: changed code starts
+    from a fresh checkpoint instead of resuming an incompatible one.
+    """
+    if not _CODE_VERSION:
+        root = os.path.dirname(os.path.abspath(__file__))
+        digest = hashlib.sha1()
+        for dirpath, dirnames, names in sorted(os.walk(root)):
+            dirnames.sort()
+            for name in sorted(names):
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    digest.update(os.path.relpath(full, root).encode())
+                    with open(full, "rb") as fh:
+                        digest.update(fh.read())
+        _CODE_VERSION.append(digest.hexdigest()[:10])
+    return _CODE_VERSION[0]
