@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     # pixels, so the default 4096 rows could hold gigabytes in one batch.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.session.timeZone": "UTC",
+    # Jobs cut lineage with checkpoints; remove their files once unreferenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
