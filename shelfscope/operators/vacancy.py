@@ -127,15 +127,45 @@ def mask_to_region(files: DataFrame, verdicts: DataFrame) -> DataFrame:
     return joined.mapInArrow(_mask_batches, MASKED_SCHEMA)
 
 
-def edge_mask(bgr, x1, x2, y1, y2, median: int = 3, mode: str = "range",
-              low: float = 50, high: float = 255) -> np.ndarray:
-    """Edges of the masked photo: grey, median, contrast filter, Canny."""
-    g = grey(_masked(bgr, x1, x2, y1, y2))
+# Pixels farther than this from the shelf rectangle are black after masking
+# and stay zero through median, contrast, Sobel and suppression (each reads a
+# 3x3 neighbourhood), so edge detection only needs the rectangle plus this margin.
+EDGE_MARGIN = 6
+
+
+def shelf_edges(bgr, x1, x2, y1, y2, median: int = 3, mode: str = "range",
+                low: float = 50, high: float = 255):
+    """Canny edges of the masked photo, computed on the rectangle and its margin.
+
+    Returns the edge mask of the crop and the crop's top-left (y0, x0). The
+    result equals the edges of the whole masked frame: outside the crop every
+    stage is zero, and where the crop meets the frame edge the border
+    repetition is the frame's own.
+    """
+    h, w = bgr.shape[:2]
+    xa, xb = _clip(x1, x2, w)
+    ya, yb = _clip(y1, y2, h)
+    if xa >= xb or ya >= yb:
+        return np.zeros((0, 0), dtype=bool), 0, 0
+    y0, y_end = max(0, ya - EDGE_MARGIN), min(h, yb + EDGE_MARGIN)
+    x0, x_end = max(0, xa - EDGE_MARGIN), min(w, xb + EDGE_MARGIN)
+    crop = np.zeros((y_end - y0, x_end - x0, 3), dtype=np.uint8)
+    crop[ya - y0:yb - y0, xa - x0:xb - x0] = bgr[ya:yb, xa:xb]
+    g = grey(crop)
     if median == 3:
         g = median3(g)
     elif median != 1:
         raise ValueError("only 3x3 or no median filtering is supported")
-    return canny(contrast(g, mode), low, high)
+    return canny(contrast(g, mode), low, high), y0, x0
+
+
+def edge_mask(bgr, x1, x2, y1, y2, median: int = 3, mode: str = "range",
+              low: float = 50, high: float = 255) -> np.ndarray:
+    """Edges of the masked photo as a full-frame mask: grey, median, contrast filter, Canny."""
+    out = np.zeros(bgr.shape[:2], dtype=bool)
+    part, y0, x0 = shelf_edges(bgr, x1, x2, y1, y2, median, mode, low, high)
+    out[y0:y0 + part.shape[0], x0:x0 + part.shape[1]] = part
+    return out
 
 
 def _edges_fn(median, mode, low, high):
@@ -148,8 +178,10 @@ def _edges_fn(median, mode, low, high):
                 bgr = as_bgr(c["data"][i], h, w, c["n_channels"][i])
                 if bgr is None:
                     continue
-                ys, a, b = mask_runs(edge_mask(bgr, c["x1"][i], c["x2"][i], c["y1"][i], c["y2"][i],
-                                               median, mode, low, high))
+                part, y0, x0 = shelf_edges(bgr, c["x1"][i], c["x2"][i], c["y1"][i], c["y2"][i],
+                                           median, mode, low, high)
+                ys, a, b = mask_runs(part)
+                ys, a, b = ys + np.int32(y0), a + np.int32(x0), b + np.int32(x0)
                 n = len(ys)
                 if n:
                     out.append(pa.RecordBatch.from_arrays(
