@@ -123,7 +123,8 @@ def photo_features(files: DataFrame, lo=ORANGE_LO, hi=ORANGE_HI, dark: int = 128
     """One pass over the pixels emitting everything the shelf search needs.
 
     For each photo_files row: a photo row (size, readable flag and, when
-    readable, mean brightness and glare share); for readable photos, the runs of pixels inside the HSV range ``lo``..``hi`` and the
+    readable, mean brightness and glare share); for readable photos, the runs
+    of pixels inside the HSV range ``lo``..``hi`` and the
     scanline hits of the QR finder pattern (pixels darker than ``dark``).
     Decoding happens once per photo, inside a narrow ``mapInArrow`` job; pixel
     bytes are never shuffled and only these small rows leave the task.

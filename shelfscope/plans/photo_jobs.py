@@ -36,8 +36,8 @@ def scan_photos(spark: SparkSession, base: str) -> DataFrame:
 def validate_photo_files(spark: SparkSession, base: str) -> DataFrame:
     """Decodability, channel layout and byte length of every stored file.
 
-    When an output folder is configured, the checks and the quarantined files
-    are written there as well.
+    The checks, and the files whose status is not ok, are also written to the
+    job's output folder (``checks`` and ``quarantine``).
     """
     checks = photo_source.validate_photo_files(tables.photo_files(spark, base))
     out = output_dir(spark, "photo_file_checks", base)
@@ -184,7 +184,7 @@ def audit_photos(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_report(spark: SparkSession, base: str) -> DataFrame:
-    """Report rows of the audit; written to the configured output folder if any."""
+    """Report rows of the audit, also written to the job's output folder."""
     audits = audit.audit_photos(spark, base)
     out = output_dir(spark, "audit_report", base)
     if out:

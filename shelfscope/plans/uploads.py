@@ -91,8 +91,8 @@ def ingest(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
 def ingest_uploads(spark: SparkSession, base: str) -> DataFrame:
     """One cleaned row per upload with status, registry check, device and lag.
 
-    With an output folder configured, ok rows go to ``clean`` and the others
-    (and schema rejects) to ``quarantine``.
+    The rows are also written to the job's output folder: ok rows to
+    ``clean``, the others (and schema rejects) to ``quarantine``.
     """
     cleaned, rejected = ingest(spark, base)
     out = output_dir(spark, "uploads", base)
@@ -164,7 +164,7 @@ def upsert_partitioned(new: DataFrame, path: str, key: str, partition: str) -> N
 
 
 def audit_uploads(spark: SparkSession, base: str) -> DataFrame:
-    """Audit every distinct upload; write the audit table and quarantine if configured."""
+    """Audit every distinct upload; upsert the audit table and write the quarantine."""
     good, quarantine = audit_upload_rows(tables.uploads(spark, base), tables.photo_files(spark, base))
     out = output_dir(spark, "upload_audits", base)
     if out:
@@ -193,7 +193,7 @@ def fold_crawls(crawl_rows: DataFrame) -> DataFrame:
 
 
 def build_shelf_registry(spark: SparkSession, base: str) -> DataFrame:
-    """Fold the crawl log into one current row per shelf; upsert it if configured."""
+    """Fold the crawl log into one current row per shelf, upserted into the registry table."""
     crawl_rows = tables.crawls(spark, base)
     out = output_dir(spark, "shelf_registry", base)
     if out:
@@ -259,7 +259,7 @@ def upsert_latest_status(new_audits: DataFrame, audit_path: str, status_path: st
 
 
 def latest_shelf_status(spark: SparkSession, base: str) -> DataFrame:
-    """Per shelf, its latest usable audit and count of usable uploads; upserted if configured."""
+    """Per shelf, its latest usable audit and count of usable uploads, upserted by shelf."""
     audits = audited_uploads(spark, base)
     out = output_dir(spark, "shelf_status", base)
     if out:
