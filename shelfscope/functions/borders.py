@@ -80,6 +80,13 @@ def trace_borders(ys, x_lo, x_hi, height: int, width: int):
     order of each border's first pixel with an outer border before a hole
     border. ``points`` is an (n, 2) array of (x, y) turning points.
     """
+    if len(ys) == 0:
+        return []
+    # Trace inside the runs' bounding box: unlit space beyond it adds nothing.
+    ys, x_lo, x_hi = np.asarray(ys), np.asarray(x_lo), np.asarray(x_hi)
+    top, left = int(ys.min()), int(x_lo.min())
+    ys, x_lo, x_hi = ys - top, x_lo - left, x_hi - left
+    height, width = int(ys.max()) + 1, int(x_hi.max()) + 1
     stride = width + 2
     f = runs_to_mask(ys, x_lo, x_hi, height, width, pad=1).ravel().tolist()
     off = tuple(dy * stride + dx for dy, dx in zip(_DY, _DX))
@@ -107,7 +114,7 @@ def trace_borders(ys, x_lo, x_hi, height: int, width: int):
         flat = np.asarray(chain, dtype=np.int64)
         rows, cols = np.divmod(flat, stride)
         pts = _turning_points(np.stack([rows, cols], axis=1))
-        out.append((is_hole, np.stack([pts[:, 1] - 1, pts[:, 0] - 1], axis=1)))
+        out.append((is_hole, np.stack([pts[:, 1] - 1 + left, pts[:, 0] - 1 + top], axis=1)))
     return out
 
 
