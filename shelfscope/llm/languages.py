@@ -186,14 +186,13 @@ def identify(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                langs, scores = parser.predict(part.column("_text").to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                    names=[*part.schema.names[:-1], "lang_pred", "score"])
+                langs, scores = parser.predict(part.column("text").to_pylist())
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
+                                                 names=[*part.schema.names, "lang_pred", "score"])
 
     kept = docs.drop("lang_pred", "score")
     schema = kept.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
-    return kept.withColumn("_text", F.col("text")).mapInArrow(run, schema)
+    return kept.mapInArrow(run, schema)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
