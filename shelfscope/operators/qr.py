@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from shelfscope.operators.masks import FINDER, by_photo
 
 
+SPLITS = 3
+
+
 def finder_hits(features: DataFrame) -> DataFrame:
     """Scanline hits, partitioned by photo so the marker windows spread over tasks."""
     return by_photo(features.filter(F.col("kind") == FINDER).select("file_id", "y", "cx", "u"))
@@ -21,21 +24,24 @@ def finder_hits(features: DataFrame) -> DataFrame:
 def finder_markers(hits: DataFrame) -> DataFrame:
     """Stack scanline hits into markers and keep the square ones.
 
-    Hits whose centres lie within u of each other form a column; within a
-    column, hits on consecutive rows form a marker. A marker is square when
-    its row count lies between 2u and 4u.
+    A marker is a set of hits on consecutive rows whose centres lie within u
+    of each other. Hits are split where neighbours in x are too far apart, then
+    where rows are missing. A row of other texture can hold two markers
+    together in the first split but not in the second, so both are repeated
+    within the parts found until texture on a few separate rows no longer matters.
     """
-    by_x = Window.partitionBy("file_id").orderBy("cx", "y")
-    prev_cx, prev_u = F.lag("cx").over(by_x), F.lag("u").over(by_x)
-    cols = hits.withColumn(
-        "_newcol", F.when(prev_cx.isNull() | (F.col("cx") - prev_cx > F.greatest(F.col("u"), prev_u)), 1)
-        .otherwise(0))
-    cols = cols.withColumn("_col", F.sum("_newcol").over(by_x.rowsBetween(Window.unboundedPreceding, 0)))
-    by_y = Window.partitionBy("file_id", "_col").orderBy("y", "cx")
-    prev_y = F.lag("y").over(by_y)
-    runs = cols.withColumn("_newrun", F.when(prev_y.isNull() | (F.col("y") - prev_y > 1), 1).otherwise(0))
-    runs = runs.withColumn("_run", F.sum("_newrun").over(by_y.rowsBetween(Window.unboundedPreceding, 0)))
-    markers = (runs.groupBy("file_id", "_col", "_run")
+    def split(rows: DataFrame, order: list[str], apart) -> DataFrame:
+        inside = Window.partitionBy("file_id", "_part").orderBy(*order)
+        cut = rows.withColumn("_cut", F.when(apart(inside), 1).otherwise(0))
+        number = F.sum("_cut").over(inside.rowsBetween(Window.unboundedPreceding, 0))
+        return cut.withColumn("_number", number).withColumn("_part", F.xxhash64("_part", "_number")).drop("_cut", "_number")
+
+    far_in_x = lambda w: F.col("cx") - F.lag("cx").over(w) > F.greatest(F.col("u"), F.lag("u").over(w))
+    row_missing = lambda w: F.col("y") - F.lag("y").over(w) > 1
+    runs = hits.withColumn("_part", F.lit(0).cast("long"))
+    for _ in range(SPLITS):
+        runs = split(split(runs, ["cx", "y"], far_in_x), ["y", "cx"], row_missing)
+    markers = (runs.groupBy("file_id", "_part")
                .agg(F.count_distinct("y").alias("rows"), F.avg("u").alias("u"),
                     F.avg("cx").alias("cx"), F.min("y").alias("y_top")))
     return markers.filter((F.col("rows") >= 2 * F.col("u")) & (F.col("rows") <= 4 * F.col("u")))

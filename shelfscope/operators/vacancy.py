@@ -2,15 +2,12 @@
 
 Only photos with flag 1 get this work. Their shelf rectangles are brought to
 the pixels rather than the pixels to the rectangles: the rectangle table is
-broadcast when its row count is below a checked bound, and above it the
-input files are processed in groups whose rectangles fit the bound, so pixel
-bytes are never shuffled.
+broadcast when its row count is below a checked bound; above it the photos
+are shuffled once by their id to meet their rectangles.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,11 +17,9 @@ from pyspark.sql import types as T
 from shelfscope.functions.pixels import as_bgr, canny, contrast, grey, mask_runs, median3
 from shelfscope.operators.contours import contour_area, extract_contours
 from shelfscope.operators.masks import RUNS_SCHEMA, by_photo, product_mask
-from shelfscope.session import materialize
-from shelfscope.sources.tables import PHOTO_FILES
 
 FILL = 0.75                      # share of a product blob's outline that counts as stock
-BROADCAST_MAX_ROWS = 4_000_000   # about 160 MB of rectangles; above that, one file group at a time
+BROADCAST_MAX_ROWS = 4_000_000   # about 160 MB of rectangles; above that, a shuffled hash join
 PIXEL_COLUMNS = ["file_id", "height", "width", "n_channels", "data"]
 
 MASKED_SCHEMA = T.StructType([
@@ -43,53 +38,14 @@ def attach_regions(files: DataFrame, regions: DataFrame,
                    max_broadcast_rows: int | None = None) -> DataFrame:
     """Pixels of the photos that have a region, with the region's columns.
 
-    Pixel bytes are never shuffled. ``regions`` should already be
-    materialized: when its row count is within ``max_broadcast_rows`` it is
-    broadcast to one scan of ``files``. Above the bound the input files are
-    split into groups whose regions fit the bound, and each group's files are
-    read again with their own broadcast (``by_file_groups``); only when
-    ``files`` is not a file scan does it fall back to a shuffled join.
+    ``regions`` should already be materialized: when its row count is within
+    ``max_broadcast_rows`` it is broadcast and no pixel is shuffled. Above the
+    bound both sides are shuffled once by ``file_id`` and the small regions
+    form the hash tables, so pixels are never sorted or held in memory.
     """
     bound = BROADCAST_MAX_ROWS if max_broadcast_rows is None else max_broadcast_rows
-    pixels = files.select(*PIXEL_COLUMNS)
-    if regions.count() <= bound:
-        return pixels.join(F.broadcast(regions), "file_id", "inner")
-    grouped = by_file_groups(files, regions, bound)
-    if grouped is None:
-        return pixels.join(regions, "file_id", "inner")
-    return grouped
-
-
-def by_file_groups(files: DataFrame, regions: DataFrame, bound: int) -> DataFrame | None:
-    """Regions joined to pixels one group of input files at a time.
-
-    Each photo's source file comes from a scan of the file_id column only.
-    Files are packed greedily into groups holding at most ``bound`` regions
-    (a file holding more forms a group of its own); the per-file counts are
-    one row per input file, so only file metadata reaches the driver. Each
-    group is a scan of just its files joined to a broadcast of just its
-    regions; the union covers every region once.
-    """
-    spark = files.sparkSession
-    source = files.select("file_id", F.input_file_name().alias("_source"))
-    tagged = materialize(regions.join(source, "file_id"))
-    per_file = tagged.groupBy("_source").count().orderBy("_source").collect()
-    if not per_file or any(not r["_source"] for r in per_file):
-        return None
-    groups, current, size = [], [], 0
-    for r in per_file:
-        if current and size + r["count"] > bound:
-            groups.append(current)
-            current, size = [], 0
-        current.append(r["_source"])
-        size += r["count"]
-    groups.append(current)
-    parts = []
-    for paths in groups:
-        pixels = spark.read.schema(PHOTO_FILES).parquet(*paths).select(*PIXEL_COLUMNS)
-        mine = tagged.filter(F.col("_source").isin(paths)).drop("_source")
-        parts.append(pixels.join(F.broadcast(mine), "file_id", "inner"))
-    return reduce(DataFrame.unionByName, parts)
+    side = F.broadcast(regions) if regions.count() <= bound else regions.hint("shuffle_hash")
+    return files.select(*PIXEL_COLUMNS).join(side, "file_id", "inner")
 
 
 def _clip(lo, hi, size):

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators import sequences
 from shelfscope.plans import audit
-from shelfscope.session import materialize, output_dir
+from shelfscope.session import materialize, output_dir, path_exists
 from shelfscope.sources import tables
 
 DIM_BROADCAST_MAX_ROWS = 2_000_000
@@ -147,10 +147,8 @@ def upsert_partitioned(new: DataFrame, path: str, key: str, partition: str) -> N
     same table. The merged rows are materialized before the overwrite.
     """
     spark = new.sparkSession
-    try:
-        existing = spark.read.parquet(path)
-    except Exception:
-        existing = None
+    # Only a missing path means a new table; an unreadable one must stop the job.
+    existing = spark.read.parquet(path) if path_exists(spark, path) else None
     merged = new
     if existing is not None:
         # One row per calendar day touched: bounded by the days in the batch.
@@ -211,13 +209,10 @@ def upsert_registry(crawl_rows: DataFrame, path: str) -> DataFrame:
     spark = crawl_rows.sparkSession
     log_path, reg_path = f"{path}/log", f"{path}/registry"
     new = crawl_rows.dropDuplicates(["crawl_id"])
-    try:
-        old = spark.read.parquet(log_path)
-        merged = old.unionByName(new.join(old.select("crawl_id"), "crawl_id", "left_anti"))
-    except Exception:
-        merged = new
-    merged = materialize(merged)
-    merged.write.mode("overwrite").parquet(log_path)
+    if path_exists(spark, log_path):
+        new = new.join(spark.read.parquet(log_path).select("crawl_id"), "crawl_id", "left_anti")
+    materialize(new).select(crawl_rows.columns).write.mode("append").parquet(log_path)
+    merged = spark.read.parquet(log_path)
     registry = materialize(fold_crawls(merged))
     registry.write.mode("overwrite").parquet(reg_path)
     return registry

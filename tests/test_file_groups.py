@@ -1,8 +1,8 @@
-"""The second pixel pass above the broadcast bound: one group of input files at a time."""
+"""Audits above the broadcast bound give the same rows as below it."""
 
 from __future__ import annotations
 
-import tempfile
+import shutil
 
 from shelfscope.operators import vacancy
 from shelfscope.plans import audit
@@ -10,23 +10,18 @@ from shelfscope.sources import tables
 from tests.helpers import bars, files_df
 
 
-def test_file_groups_equal_single_broadcast(spark, sf01, monkeypatch):
-    base = tempfile.mkdtemp(prefix="split-photos-")
-    tables.photo_files(spark, sf01).repartition(6).write.parquet(tables.table_path(base, "photo_files"))
-    files = tables.photo_files(spark, base)
+def test_shuffled_join_equals_broadcast(spark, sf01, tmp_path, monkeypatch):
+    spaced = tmp_path / "a folder"
+    spaced.mkdir()
+    shutil.copyfile(f"{sf01}/photo_files.parquet", spaced / "photo_files.parquet")
+    files = tables.photo_files(spark, str(spaced))
     want = sorted(audit.audit_files(files).collect(), key=repr)
-    usable = sum(r.flag == 1 for r in want)
-    assert usable > 5
-    monkeypatch.setattr(vacancy, "BROADCAST_MAX_ROWS", 3)
-    regions = vacancy.usable_regions(audit.audit_files(files))
-    grouped = vacancy.by_file_groups(files, regions, 3)
-    assert grouped is not None
-    assert grouped.count() == usable
-    got = sorted(audit.audit_files(files).collect(), key=repr)
-    assert got == want
+    assert sum(r.flag == 1 for r in want) > 5
+    monkeypatch.setattr(vacancy, "BROADCAST_MAX_ROWS", 1)
+    assert sorted(audit.audit_files(files).collect(), key=repr) == want
 
 
-def test_non_file_input_falls_back(spark, monkeypatch):
+def test_photos_made_by_a_job(spark, monkeypatch):
     images = {i: bars([20, 80, 140, 200 - i]) for i in range(4)}
     df = files_df(spark, images)
     want = sorted(audit.audit_files(df).collect(), key=repr)

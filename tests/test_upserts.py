@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.plans import uploads
@@ -46,3 +47,13 @@ def test_audit_and_status_upserts(spark, sf001):
     assert len(rows) == raw.filter(F.col("file_id").isin(list(known))).count()
     reasons = {r.reason for r in quarantine.collect()}
     assert reasons <= {"no_file", "unknown_file"}
+
+
+def test_unreadable_log_stops_the_registry(spark, sf001, tmp_path):
+    log = tmp_path / "log"
+    log.mkdir()
+    (log / "part-0.parquet").write_text("damaged on purpose for this test")
+    with pytest.raises(Exception):
+        uploads.upsert_registry(tables.crawls(spark, sf001), str(tmp_path))
+    assert [p.name for p in log.iterdir()] == ["part-0.parquet"]
+    assert not (tmp_path / "registry").exists()
