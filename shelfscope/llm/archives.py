@@ -4,10 +4,11 @@ A WARC file is a plain sequence of records without an index, and a page may
 itself contain text that looks like the start of a record. So a reader that
 jumps into the middle of a file can't tell a record from its imitation. Here
 each task searches a block for everything that looks like a record and notes where
-a record there would end, which is where the next one must start. Pointer jumping
-over these (start, successor) pairs from the start of each file then finds which
-starts are reached; whatever lies inside a payload never is. Each round doubles
-the distance covered, so a file of a million records takes twenty rounds.
+a record there would end, which is where the next one must start, and so on until
+the chain leaves the block. Pointer jumping over these (start, successor) pairs
+from the start of each file then finds which starts are reached; whatever lies
+inside a payload never is. Each round doubles the distance covered, so a file of a
+million blocks takes twenty rounds.
 
 Records with equal payloads are written once as ``response``; the others are
 ``revisit`` records that refer to it and carry only the HTTP headers.
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.common import read_table
+from shelfscope.llm.common import read_table, small_side
 from shelfscope.llm.files import BLOCK_BYTES, file_blocks, open_file, scratch_folder
 from shelfscope.session import materialize
 
@@ -65,6 +66,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
                 found.append(head if first is not None else head + payload)
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["record"])
 
+    # A revisit is two ids here, so even millions go to the pages; beyond that the pages are shuffled once.
+    revisits = small_side(revisits, 2_000_000)
     joined = rows.join(revisits, rows["page_id"] == revisits["again"], "left").select("page_id", "url", "payload", "digest", "first")
     # Spark's text writer puts the bytes down as they are and ends each record as the format wants it.
     joined.mapInArrow(records, "record binary").select(F.col("record").cast("string").alias("value")).write.option("lineSep", END.decode()).text(folder)
@@ -83,7 +86,10 @@ def parse_header(head: bytes) -> dict[str, str] | None:
 
 
 def candidates(blocks: DataFrame) -> DataFrame:
-    """``(path, at, next)`` of everything in the blocks that could be a record."""
+    """``(path, at, next)`` of everything in the blocks that could be a record.
+
+    ``next`` is where the chain of records that starts there leaves the block.
+    """
     def search(batches):
         for batch in batches:
             for path, size, start in zip(*(c.to_pylist() for c in batch.columns)):
@@ -97,6 +103,10 @@ def candidates(blocks: DataFrame) -> DataFrame:
                     if fields:
                         found.append((start + at, start + stop + len(END) + int(fields["content-length"]) + len(END)))
                     at = data.find(MAGIC, at + 1)
+                leaves: dict[int, int] = {}
+                for at, after in reversed(found):
+                    leaves[at] = leaves.get(after, after)
+                found = list(leaves.items())
                 yield pa.RecordBatch.from_arrays([pa.array([path] * len(found), pa.string()), *(pa.array([f[k] for f in found], pa.int64()) for k in (0, 1))],
                                                  names=["path", "at", "next"])
     return blocks.mapInArrow(search, "path string, at long, next long")
@@ -123,6 +133,23 @@ def reachable(starts: DataFrame) -> DataFrame:
         jumps = materialize(jumps.join(onward, ["path", "jump"], "left").select("path", "at", F.coalesce("further", "jump").alias("jump")))
 
 
+def read_record(file, at: int) -> tuple[int, dict]:
+    """The record at an offset, as a row of ``SCHEMA``, and the offset of the next one."""
+    file.seek(at)
+    head = file.read(HEADER_BYTES).partition(END)[0]
+    fields = parse_header(head)
+    start, size = at + len(head) + len(END), int(fields["content-length"])
+    file.seek(start)
+    content = file.read(size)
+    http, _, payload = content.partition(END) if "application/http" in fields.get("content-type", "") else (b"", b"", content)
+    told = re.search(rb"(?i)\r\ncontent-length:\s*(\d+)", http)
+    revisit = fields.get("warc-type") == "revisit"
+    return start + size + len(END), {
+        "record_id": fields.get("warc-record-id"), "record_type": fields.get("warc-type"), "target_uri": fields.get("warc-target-uri"),
+        "payload_digest": fields.get("warc-payload-digest"), "refers_to": fields.get("warc-refers-to"),
+        "payload_bytes": int(told[1]) if revisit and told else len(payload), "payload": None if revisit else payload}
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the uncompressed WARC files in ``folder``.
 
@@ -134,21 +161,18 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     starts = materialize(candidates(file_blocks(spark, folder)))
 
     def load(batches):
+        opened, file = None, None
         for batch in batches:
             for path, at, after in zip(*(c.to_pylist() for c in batch.columns)):
-                with open_file(path) as file:
-                    file.seek(at)
-                    data = file.read(after - at - len(END))
-                head, _, content = data.partition(END)
-                fields = parse_header(head)
-                http, _, payload = content.partition(END) if "application/http" in fields.get("content-type", "") else (b"", b"", content)
-                told = re.search(rb"(?i)\r\ncontent-length:\s*(\d+)", http)
-                revisit = fields.get("warc-type") == "revisit"
-                row = {"record_id": fields.get("warc-record-id"), "record_type": fields.get("warc-type"), "target_uri": fields.get("warc-target-uri"),
-                       "payload_digest": fields.get("warc-payload-digest"), "refers_to": fields.get("warc-refers-to"),
-                       "payload_bytes": int(told[1]) if revisit and told else len(payload), "payload": None if revisit else payload}
-                yield pa.RecordBatch.from_pylist([row], schema=ARROW)
-    return reachable(starts).mapInArrow(load, SCHEMA)
+                if path != opened:
+                    opened, file = path, open_file(path)
+                while at < after:                    # the records of one block, each leading to the next
+                    at, row = read_record(file, at)
+                    yield pa.RecordBatch.from_pylist([row], schema=ARROW)
+
+    # The offsets are tiny but stand for whole blocks: deal them out evenly, neighbours together.
+    tasks = max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return reachable(starts).repartitionByRange(tasks, "path", "at").sortWithinPartitions("path", "at").mapInArrow(load, SCHEMA)
 
 
 SCHEMA = "record_id string, record_type string, target_uri string, payload_digest string, refers_to string, payload_bytes long, payload binary"
