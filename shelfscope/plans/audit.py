@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.pixels import ORANGE_HI, ORANGE_LO
-from shelfscope.operators import contours, masks, qr, shelves, vacancy
+from shelfscope.operators import contours, masks, shelves, vacancy
+from shelfscope.operators.qr import finder_hits, screen_qr
 from shelfscope.session import materialize
 from shelfscope.sources import tables
 
@@ -32,7 +33,11 @@ AUDIT_COLUMNS = ["file_id", "readable", "flag", "n_bars", "x1", "x2", "y1", "y2"
 
 @dataclass(frozen=True)
 class Thresholds:
-    """Parameters of the audit; the defaults are the shelf search's own."""
+    """Parameters of the audit; the defaults are the shelf search's own.
+
+    ``median``, ``contrast``, ``edge_low`` and ``edge_high`` set the edge step
+    (see ``vacancy.extract_edges``).
+    """
     lo: tuple = ORANGE_LO
     hi: tuple = ORANGE_HI
     min_area: float = shelves.MIN_AREA
@@ -42,6 +47,10 @@ class Thresholds:
     fill: float = vacancy.FILL
     dark: int = 128
     holes: str = "add"
+    median: int = 3
+    contrast: str = "range"
+    edge_low: float = 50
+    edge_high: float = 255
 
 
 @dataclass
@@ -59,9 +68,12 @@ class ShelfSearch:
     qr: DataFrame
 
 
-def shelf_search(files: DataFrame, t: Thresholds = Thresholds()) -> ShelfSearch:
-    """Everything up to the verdict, built lazily over one materialized pixel pass."""
-    features = materialize(masks.photo_features(files, t.lo, t.hi, t.dark))
+def shelf_search(files: DataFrame, t: Thresholds = Thresholds(), qr: DataFrame | None = None) -> ShelfSearch:
+    """Everything up to the verdict, built lazily over one materialized pixel pass.
+
+    ``qr`` (``file_id, has_qr``) takes the place of the search for QR markers.
+    """
+    features = materialize(masks.photo_features(files, t.lo, t.hi, t.dark, want_finder=qr is None))
     photos = masks.feature_photos(features)
     runs = masks.by_photo(masks.feature_runs(features))
     dilated = masks.dilate_mask(runs)
@@ -70,7 +82,7 @@ def shelf_search(files: DataFrame, t: Thresholds = Thresholds()) -> ShelfSearch:
     bars = shelves.select_bars(boxes, t.min_ratio)
     summary = shelves.bar_summary(bars)
     regions = shelves.shelf_regions(summary, t.header_bars)
-    has_qr = qr.screen_qr(photos, qr.finder_hits(features))
+    has_qr = screen_qr(photos, finder_hits(features)) if qr is None else qr
     return ShelfSearch(features, photos, runs, dilated, borders, boxes, bars, summary, regions, has_qr)
 
 
@@ -78,11 +90,15 @@ def verdicts_of(search: ShelfSearch, t: Thresholds = Thresholds()) -> DataFrame:
     return shelves.classify_photos(search.photos, search.regions, search.qr, t.min_bars)
 
 
-def audit_files(files: DataFrame, t: Thresholds = Thresholds()) -> DataFrame:
-    """Audit each row of a photo_files-shaped DataFrame; one output row per row."""
-    search = shelf_search(files, t)
+def audit_files(files: DataFrame, t: Thresholds = Thresholds(), qr: DataFrame | None = None) -> DataFrame:
+    """Audit each row of a photo_files-shaped DataFrame; one output row per row.
+
+    ``qr`` (``file_id, has_qr``) passes on what a real code reader found.
+    """
+    search = shelf_search(files, t, qr)
     verdicts = materialize(verdicts_of(search, t))
-    stocked = vacancy.stocked_area(files, verdicts, t.fill, t.holes)
+    stocked = vacancy.stocked_area(files, verdicts, t.fill, t.holes, median=t.median,
+                                   contrast_mode=t.contrast, low=t.edge_low, high=t.edge_high)
     return vacancy.vacancy_rate(verdicts, stocked).select(*AUDIT_COLUMNS)
 
 

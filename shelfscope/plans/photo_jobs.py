@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfscope.operators import annotate as annotate_op
 from shelfscope.operators import contours, masks, qr, shelves, vacancy
 from shelfscope.plans import audit
-from shelfscope.session import materialize, output_dir
+from shelfscope.session import materialize, output_dir, ship_package
 from shelfscope.sources import photos as photo_source
 from shelfscope.sources import tables
 
@@ -183,6 +183,30 @@ def audit_photos(spark: SparkSession, base: str) -> DataFrame:
     return audit.audit_photos(spark, base)
 
 
+def audit_image_folder(spark: SparkSession, folder: str, id_pattern: str | None = None,
+                       payloads: DataFrame | None = None) -> DataFrame:
+    """The full audit of a folder of image files.
+
+    ``payloads`` (``file_id, payload``) holds the texts a code reader found; a
+    photo with any text is a QR code photo. Without it the photos are searched
+    for QR markers. ``id_pattern`` is described at ``read_image_files``.
+    """
+    ship_package(spark)
+    qr_found = None if payloads is None else payloads.groupBy("file_id").agg(
+        F.coalesce(F.max(F.length("payload") > 0), F.lit(False)).alias("has_qr"))
+    return audit.audit_files(photo_source.read_image_files(spark, folder, id_pattern), qr=qr_found)
+
+
+def audit_sideways_photos(spark: SparkSession, base: str) -> DataFrame:
+    """Abnormal photos that show a usable shelf once turned a quarter, with the turn in degrees clockwise."""
+    files = _files(spark, base)
+    abnormal = photo_source.pick_files(files, _verdicts(spark, base).where("readable AND flag = 3"))
+    turned = [audit.audit_files(photo_source.turn_photos(abnormal, turn)).where("flag = 1")
+              .withColumn("turn", F.lit(turn)) for turn in (90, 270)]
+    return turned[0].unionByName(turned[1]).select(
+        "file_id", "turn", "n_bars", "x1", "x2", "y1", "y2", "total_area", "stocked_area", "vacancy_rate")
+
+
 def write_report(spark: SparkSession, base: str) -> DataFrame:
     """Report rows of the audit, also written to the job's output folder."""
     audits = audit.audit_photos(spark, base)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfscope.operators import causes, masks, qr, shelves
+from shelfscope.operators import causes, contours, masks, qr, shelves, vacancy
 from shelfscope.plans import audit
 from shelfscope.session import materialize
 from shelfscope.sources import tables
+from shelfscope.sources.photos import pick_files
 
 
 def _known_reviews(spark: SparkSession, base: str) -> DataFrame:
@@ -18,10 +22,20 @@ def _known_reviews(spark: SparkSession, base: str) -> DataFrame:
             .join(ids, "file_id", "left_semi"))
 
 
+def _estimates(spark: SparkSession, base: str) -> DataFrame:
+    """Reviews of usable photos that estimate the vacancy."""
+    return tables.reviews(spark, base).filter((F.col("flag") == 1) & F.col("vacancy_pct").isNotNull())
+
+
+def _audit_reviewed(spark: SparkSession, base: str, reviews: DataFrame) -> DataFrame:
+    """The audit of the photos that ``reviews`` name; no other photo is decoded."""
+    return audit.audit_files(pick_files(tables.photo_files(spark, base), reviews))
+
+
 def review_agreement(spark: SparkSession, base: str) -> DataFrame:
     """Cross-tabulation of reviewer flags against audit flags, with row shares."""
-    audits = audit.audit_photos(spark, base).select("file_id", F.col("flag").alias("audit_flag"))
     pairs = _known_reviews(spark, base).select("file_id", F.col("flag").alias("review_flag"))
+    audits = _audit_reviewed(spark, base, pairs).select("file_id", F.col("flag").alias("audit_flag"))
     counts = pairs.join(audits, "file_id").groupBy("review_flag", "audit_flag").agg(
         F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy("review_flag"))
@@ -30,10 +44,10 @@ def review_agreement(spark: SparkSession, base: str) -> DataFrame:
 
 def vacancy_error_vs_reviews(spark: SparkSession, base: str) -> DataFrame:
     """Per reviewer: count, mean absolute error and bias of the audit's vacancy rate."""
-    audits = (audit.audit_photos(spark, base)
+    revs = _estimates(spark, base)
+    audits = (_audit_reviewed(spark, base, revs)
               .filter((F.col("flag") == 1) & F.col("vacancy_rate").isNotNull())
               .select("file_id", "vacancy_rate"))
-    revs = tables.reviews(spark, base).filter((F.col("flag") == 1) & F.col("vacancy_pct").isNotNull())
     e = F.col("vacancy_rate") - F.col("vacancy_pct") / 100.0
     return (revs.join(audits, "file_id").groupBy("reviewer")
             .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(e)).alias("mae"), F.avg(e).alias("bias")))
@@ -73,8 +87,8 @@ def threshold_grid_search(spark: SparkSession, base: str, min_bars=GRID_MIN_BARS
     with ``explode`` over a literal array, and the per-photo bar summary,
     rectangle and flag are computed for all combinations in one aggregation.
     """
-    files = tables.photo_files(spark, base)
-    search = audit.shelf_search(files)
+    revs = _known_reviews(spark, base).select("file_id", F.col("flag").alias("review_flag"))
+    search = audit.shelf_search(pick_files(tables.photo_files(spark, base), revs))
     boxes = materialize(shelves.fit_boxes(search.borders, min(min_area)).withColumn(
         "ratio", shelves.diagonal_ratio()))
     grid = F.array(*[F.struct(F.lit(b).alias("min_bars"), F.lit(float(r)).alias("min_ratio"),
@@ -91,7 +105,6 @@ def threshold_grid_search(spark: SparkSession, base: str, min_bars=GRID_MIN_BARS
     flag = (F.when(F.coalesce(F.col("has_qr"), F.lit(False)), 2).when(n == 0, 3)
             .when(n >= F.col("min_bars"), 1).otherwise(3))
     flags = joined.select("file_id", *keys, flag.alias("flag"))
-    revs = _known_reviews(spark, base).select("file_id", F.col("flag").alias("review_flag"))
     scored = revs.join(flags, "file_id")
     return (scored.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("n"),
@@ -100,6 +113,49 @@ def threshold_grid_search(spark: SparkSession, base: str, min_bars=GRID_MIN_BARS
                     (F.col("agree") / F.col("n")).alias("accuracy")))
 
 
+EDGE_CONTRAST = ("range", "close", "none")
+EDGE_LOW = (25, 50)
+EDGE_HIGH = (128, 255)
+
+
+def edge_settings_search(spark: SparkSession, base: str, contrast=EDGE_CONTRAST, low=EDGE_LOW,
+                         high=EDGE_HIGH) -> DataFrame:
+    """Error of the vacancy against reviewers' estimates for every setting of the edge step.
+
+    The shelf search runs once, over the photos with estimates. Each setting
+    then finds edges in the usable ones; every photo and setting becomes a case
+    with an id of its own, so that one run of the product search serves all.
+    """
+    settings = list(itertools.product(contrast, low, high))
+    listed = spark.createDataFrame([(k, *s) for k, s in enumerate(settings)],
+                                   "setting int, contrast string, low int, high int")
+    revs = _estimates(spark, base).select("file_id", "vacancy_pct")
+    files = pick_files(tables.photo_files(spark, base), revs)
+    usable = materialize(audit.verdicts_of(audit.shelf_search(files)).where("flag = 1 AND x1 != x2 AND y1 != y2"))
+    files = materialize(pick_files(files, usable))
+    cases = materialize(usable.withColumn("setting", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))))
+                        .withColumn("case", F.monotonically_increasing_id()))
+    edges = reduce(DataFrame.unionByName, [
+        vacancy.extract_edges(files, usable, contrast_mode=c, low=a, high=b).withColumn("setting", F.lit(k))
+        for k, (c, a, b) in enumerate(settings)])
+    edges = materialize(masks.by_photo(
+        edges.join(cases.select("file_id", "setting", "case"), ["file_id", "setting"])
+        .drop("file_id", "setting").withColumnRenamed("case", "file_id").select(*masks.RUN_COLUMNS)))
+    lit = edges.groupBy("file_id").agg(F.sum(F.col("x_hi") - F.col("x_lo") + 1).alias("lit"))
+    borders = contours.contour_area(contours.extract_contours(masks.product_mask(edges)))
+    by_case = cases.withColumnRenamed("file_id", "photo").withColumnRenamed("case", "file_id")
+    rates = materialize(vacancy.vacancy_rate(by_case, vacancy.stocked_from_borders(by_case, borders))
+                        .join(lit, "file_id", "left").select("photo", "setting", "vacancy_rate", "lit"))
+    pixels = rates.groupBy("setting").agg(F.sum("lit").alias("edge_pixels"))
+    gap = F.abs(F.col("vacancy_rate") - F.col("vacancy_pct") / 100)
+    errors = (revs.join(rates, revs["file_id"] == rates["photo"]).groupBy("setting")
+              .agg(F.count(F.lit(1)).alias("n"), F.avg(gap).alias("mae")))
+    none = F.lit(0).cast("long")
+    return (listed.join(errors, "setting", "left").join(pixels, "setting", "left")
+            .select("contrast", "low", "high", F.coalesce("n", none).alias("n"), "mae",
+                    F.coalesce("edge_pixels", none).alias("edge_pixels")))
+
+
 def calibrate_fill_factor(spark: SparkSession, base: str, fill: float = 0.75) -> DataFrame:
     """Least-squares fill factor against reviewers' vacancy estimates.
 
@@ -107,11 +163,11 @@ def calibrate_fill_factor(spark: SparkSession, base: str, fill: float = 0.75) ->
     file, f = sum(r (1 - v)) / sum(r^2); the residual sum of squares expands
     into the same single aggregation.
     """
-    audits = (audit.audit_photos(spark, base)
+    estimates = _estimates(spark, base)
+    audits = (_audit_reviewed(spark, base, estimates)
               .filter((F.col("flag") == 1) & (F.col("total_area") > 0))
               .select("file_id", ((F.col("stocked_area") / fill) / F.col("total_area")).alias("r")))
-    v = (tables.reviews(spark, base).filter((F.col("flag") == 1) & F.col("vacancy_pct").isNotNull())
-         .groupBy("file_id").agg(F.avg(F.col("vacancy_pct") / 100.0).alias("v")))
+    v = estimates.groupBy("file_id").agg(F.avg(F.col("vacancy_pct") / 100.0).alias("v"))
     rows = audits.join(v, "file_id")
     sums = rows.agg(F.count(F.lit(1)).alias("n_files"),
                     F.sum(F.col("r") * (1 - F.col("v"))).alias("s_rv"),

@@ -17,8 +17,6 @@ Shared rules:
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -281,14 +279,14 @@ def shelf_vacancy_history(spark: SparkSession, base: str) -> DataFrame:
 def stale_shelves(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
     """Active shelves without a usable photo in the last ``days`` days of the data."""
     audits = audited_uploads(spark, base)
-    as_of = tables.uploads(spark, base).agg(F.max("received_at")).first()[0]
-    cutoff = as_of - dt.timedelta(days=days) if as_of is not None else None
+    cutoff = tables.uploads(spark, base).agg(
+        (F.max(F.unix_micros("received_at")) - days * MICROS_PER_DAY).alias("c")).first().c
     usable = usable_shelf_audits(audits).groupBy("shelf_id").agg(
         F.max("received_at").alias("last_usable_at"))
     reg = active_shelves(spark, base).select("shelf_id", "shop_id")
     joined = reg.join(usable, "shelf_id", "left")
     if cutoff is not None:
-        joined = joined.filter(F.col("last_usable_at").isNull() | (F.col("last_usable_at") <= F.lit(cutoff)))
+        joined = joined.filter(F.col("last_usable_at").isNull() | (F.unix_micros("last_usable_at") <= cutoff))
     return joined.select("shelf_id", "shop_id", "last_usable_at")
 
 

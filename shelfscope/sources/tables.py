@@ -77,7 +77,13 @@ REASON_CODES = T.StructType([
     T.StructField("description", T.StringType()),
 ])
 
+QR_PAYLOADS = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("payload", T.StringType()),
+])
+
 SCHEMAS = {
+    "qr_payloads": QR_PAYLOADS,
     "photo_files": PHOTO_FILES,
     "photo_uploads": PHOTO_UPLOADS,
     "shelf_crawls": SHELF_CRAWLS,
@@ -138,6 +144,10 @@ def shops(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "shops")
 
 
+def qr_payloads(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "qr_payloads")
+
+
 def reviews(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "photo_reviews")
 
