@@ -51,10 +51,11 @@ def folded_points() -> np.ndarray:
 
 
 def folded(text: str | None) -> str:
-    """Folded words, each after a single space."""
+    """Folded words between single spaces, one at either end."""
     points = folded_points()[code_points(f" {text or ''} ")]
     kept = points != SPACE
     kept[:-1] |= points[1:] != SPACE                 # of several spaces only the last
+    kept[-1] = True
     return points[kept].tobytes().decode("utf-32-le")
 
 
@@ -77,7 +78,8 @@ def automaton(weights: tuple, exceptions: tuple) -> ahocorasick.Automaton:
     for term, weight in weights:
         found.add_word(f" {term}", (len(term), weight))
     for phrase in exceptions:
-        found.add_word(folded(phrase), (len(folded(phrase)) - 1, None))
+        start = folded(phrase)[:-1]                  # its last word may go on, as in a plural
+        found.add_word(start, (len(start) - 1, None))
     if len(found):
         found.make_automaton()
     return found
@@ -99,7 +101,7 @@ def measure(text: str | None, lexicon: Lexicon) -> tuple[float, float]:
         else:
             hits[start] = max(weight, hits.get(start, 0.0))
     total = sum(w for at, w in hits.items() if not any(a <= at <= b for a, b in harmless))
-    return float(np.log1p(1000 * total / (words.count(" ") + 1))), float(np.log1p(total))
+    return float(np.log1p(1000 * total / words.count(" "))), float(np.log1p(total))
 
 
 def learn_weights(sample: DataFrame, min_docs: int = 3, min_share: float = 0.01, min_weight: float = 2.0, most_terms: int = MOST_TERMS) -> dict[str, float]:
