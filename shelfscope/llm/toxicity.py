@@ -104,16 +104,14 @@ def measure(text: str | None, lexicon: Lexicon) -> tuple[float, float]:
     return float(np.log1p(1000 * total / words.count(" "))), float(np.log1p(total))
 
 
-def learn_weights(sample: DataFrame, min_docs: int = 3, min_share: float = 0.01, min_weight: float = 2.0, most_terms: int = MOST_TERMS) -> dict[str, float]:
+def learn_weights(sample: DataFrame, min_docs: int = 3, min_weight: float = 2.0, most_terms: int = MOST_TERMS) -> dict[str, float]:
     """Weights of the terms that toxic documents of ``(doc_id, text, label)`` prefer.
 
-    Near copies share most words, so of documents with the same smallest word
-    hash one counts. A term needs ``min_docs`` toxic documents and
-    ``min_share`` of them; if a shorter beginning is as telling, it replaces
-    the longer ones.
+    Of equal texts with the same label one counts. A term needs ``min_docs``
+    toxic documents, however many there are in all, so rare words are learned
+    too; if a shorter beginning is as telling, it replaces the longer ones.
     """
-    smallest = F.array_min(F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.xxhash64(w)))
-    distinct = sample.groupBy(smallest.alias("least")).agg(F.min_by(F.struct("text", "label"), "doc_id").alias("doc")).select("doc.*")
+    distinct = sample.select("text", "label").distinct()
 
     def count(batches):
         for batch in batches:
@@ -128,7 +126,7 @@ def learn_weights(sample: DataFrame, min_docs: int = 3, min_share: float = 0.01,
     clean, toxic = n.get(0, 0), n.get(1, 0)
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     rows = (distinct.mapInArrow(count, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-            .where(F.col("toxic") >= max(min_docs, min_share * toxic)).withColumn("weight", weight).where(F.col("weight") >= min_weight)
+            .where(F.col("toxic") >= min_docs).withColumn("weight", weight).where(F.col("weight") >= min_weight)
             .orderBy(F.desc("weight"), "term").limit(most_terms).collect())
     found = {r.term: r.weight for r in rows}
     return {t: w for t, w in found.items() if not any(found.get(t[:n], -1.0) >= w for n in range(1, len(t)))}

@@ -38,6 +38,17 @@ def test_folding_undoes_disguises():
     assert toxicity.folded(None) == " "
 
 
+def test_documents_with_common_words_all_count(spark):
+    # Made-up labelled texts that differ in one or two words only.
+    common = " ".join(f"common{chr(97 + i)}" for i in range(26))
+    rows = [(i, f"{common} plain{i}", 0) for i in range(-900, 300)] + [(i, f"{common} nasty plain{i}", 1) for i in range(300, 697)]
+    rows += [(i, f"{common} vile plain{i}", 1) for i in range(697, 700)] + [(i, f"{common} copied", 1) for i in range(700, 720)]
+    weights = toxicity.learn_weights(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    learned = lambda word: any(f"{word} ".startswith(term) for term in weights)
+    assert learned("nasty") and learned("vile")
+    assert not learned("copied") and not learned("commona")
+
+
 def test_exceptions_and_length():
     lexicon = toxicity.Lexicon((("trash", 3.0), ("idiot", 4.0)))
     clean, toxic, disguised = (toxicity.measure(t, lexicon) for t in ("the trash can is full", "you idiots are trash", "you 1d1ots are tr4sh"))
