@@ -9,9 +9,10 @@ runs above and below the alphabet's middle, and the correlation of neighbours.
 A random key passes all three.
 
 Names and paths with numbers in them are often long, but stay within one kind
-of character for a while, whereas random strings keep changing between upper
-case, lower case and digits. So each string also gets the probability that
-ordinary text of its length changes as often, and Benjamini and Hochberg's
+of character for a while and use some letters much more than others, whereas
+random strings keep changing between upper case, lower case and digits and use
+all letters alike. So each string also gets a bound on the probability that
+ordinary text is as much like a random string, and Benjamini and Hochberg's
 procedure over the strings of all documents picks the cut-off at which at most
 ``false_share`` of those reported are ordinary. Long strings thus pass easily
 and short ones only with strong evidence.
@@ -38,9 +39,10 @@ KNOWN = (
 )
 RANDOM = "random"
 KINDS = (*(k for k, *_ in KNOWN), RANDOM)
-SYMBOL = "[A-Za-z0-9+/_=-]"
-# From its first character on, 20 symbols or more with a digit among them.
-CANDIDATE = rf"(?<!{SYMBOL})(?=[A-Za-z+/_=-]*[0-9]){SYMBOL}{{20,}}"
+SYMBOL = "[A-Za-z0-9+/_-]"
+# From its first character on, 20 symbols or more with a digit among them, or 16 as
+# the value of a name, which is no part of it; then padding.
+CANDIDATE = rf"(?<!{SYMBOL})(?=[A-Za-z+/_-]*[0-9])(?:{SYMBOL}{{20,}}|(?<={SYMBOL}=){SYMBOL}{{16,}})(?:=+(?!{SYMBOL}))?"
 # Encoding, the strings it fits, its characters in order.
 ENCODINGS = (
     ("hex", "^[0-9a-f]+$|^[0-9A-F]+$", "0123456789abcdef"),
@@ -51,6 +53,12 @@ ENCODINGS = (
 # letter, and how often that happens in ordinary names with numbers, per character.
 CHANGE = "(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[a-z])(?=[A-Z])"
 CHANGE_RATE = 0.12
+# Where a string with letters of both cases could go on in either of two ways.
+CHOICE = "(?<=[A-Z])(?=[A-Za-z])|(?<=[a-z])(?=[A-Z0-9])|(?<=[0-9])(?=[A-Za-z])"
+# Letters that are about equally common in text, and the share of each one.
+LETTER_SHARES = (("aeinorst", 0.08), ("cdhlmu", 0.038), ("bfgkpvwy", 0.014), ("jqxz", 0.005))
+# Strings drawn from fewer characters than all 62 letters and digits.
+SMALL_ALPHABETS = (("^(?:[0-9a-f]*|[0-9A-F]*)$", 16), ("^[A-Z2-7]*$", 32), ("^(?:[0-9a-z]*|[0-9A-Z]*)$", 36))
 # Largest standard score that still counts as random, about one in 10,000 two-sided.
 LIMIT = 3.9
 SPAN = "array<struct<start:int,end:int,value:string>>"
@@ -75,12 +83,33 @@ def located(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
+def ordinary_chance(solid: Column) -> Column:
+    """log10 of an upper bound on the chance that ordinary text looks as random as these letters and digits.
+
+    The bound is the likelihood of the string as ordinary text over that as a
+    random one: by Markov's inequality ordinary text gets a ratio this small
+    no more often. The smallest alphabet that fits is taken, so the bound is
+    multiplied by the number of alphabets.
+    """
+    places = lambda pattern: F.length(F.regexp_replace(solid, pattern, " ")) - F.length(solid)
+    used = lambda chars: F.length(solid) - F.length(F.translate(F.lower(solid), chars, ""))
+    size = F.coalesce(*[F.when(solid.rlike(pattern), F.lit(k)) for pattern, k in SMALL_ALPHABETS], F.lit(62))
+
+    def bound(size: Column, changes: Column) -> Column:
+        text = changes * math.log10(CHANGE_RATE) + (F.length(solid) - 1 - changes) * math.log10(1 - CHANGE_RATE) - used("0123456789")
+        for letters, share in LETTER_SHARES:
+            text += used(letters) * math.log10(share)
+        text -= F.when(size == 62, places(CHOICE) * math.log10(2)).otherwise(0.0)
+        return F.least(text + F.length(solid) * F.log10(size) + math.log10(len(SMALL_ALPHABETS) + 1), F.lit(0.0))
+
+    return F.element_at(F.transform(F.array(F.struct(size.alias("size"), places(CHANGE).alias("changes"))), lambda s: bound(s["size"], s["changes"])), 1)
+
+
 def battery(value: Column) -> Column:
     """``struct<encoding, chi2, runs, serial, ordinary>`` of one string.
 
     ``chi2``, ``runs`` and ``serial`` are standard scores of the three tests if
-    the string is random. ``ordinary`` is log10 of an upper bound (Chernoff's) on
-    the chance that ordinary text changes kind as often.
+    the string is random. ``ordinary`` is its ``ordinary_chance``.
     """
     fits = [(name, value.rlike(pattern), alphabet) for name, pattern, alphabet in ENCODINGS]
     encoding = F.coalesce(*[F.when(fit, F.lit(name)) for name, fit, _ in fits])
@@ -88,10 +117,9 @@ def battery(value: Column) -> Column:
     bare = F.regexp_replace(F.translate(value, "-_", "+/"), "=+$", "")
     cased = F.when(encoding == "hex", F.lower(bare)).otherwise(bare)
     codes = F.transform(F.split(cased, "(?!^)"), lambda c: F.instr(alphabet, c).cast("double"))
-    solid = F.translate(bare, "+/", "")
-    kinds = F.length(F.regexp_replace(solid, CHANGE, " ")) - F.length(solid)
+    ordinary = F.element_at(F.transform(F.array(F.translate(bare, "+/", "")), ordinary_chance), 1)
 
-    def measure(x: Column, k: Column, changes: Column) -> Column:
+    def measure(x: Column, k: Column) -> Column:
         n = F.size(x).cast("double")
         pairs = F.zip_with(F.slice(x, F.lit(1), F.size(x) - 1), F.slice(x, F.lit(2), F.size(x) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
         total = lambda of: F.aggregate(pairs, F.lit(0.0), lambda s, p: s + of(p))
@@ -102,14 +130,11 @@ def battery(value: Column) -> Column:
         crossings = total(lambda p: F.when((p["a"] > k / 2) != (p["b"] > k / 2), 1.0).otherwise(0.0))
         runs = (2 * crossings - (n - 1)) / F.sqrt(n - 1)
         serial = total(lambda p: (p["a"] - (k + 1) / 2) * (p["b"] - (k + 1) / 2)) / ((k * k - 1) / 12) / F.sqrt(n - 1)
-        share = F.least(changes / (n - 1), F.lit(1 - 1e-9))
-        excess = share * F.log(share / CHANGE_RATE) + (1 - share) * F.log((1 - share) / (1 - CHANGE_RATE))
-        ordinary = F.when(share > CHANGE_RATE, -(n - 1) * excess / math.log(10)).otherwise(0.0)
         return F.struct(encoding.alias("encoding"), chi2.alias("chi2"), runs.alias("runs"), serial.alias("serial"), ordinary.alias("ordinary"))
 
     # One-element arrays let later steps use a computed value without computing it again.
-    inputs = F.array(F.struct(codes.alias("x"), F.length(alphabet).cast("double").alias("k"), kinds.alias("changes")))
-    return F.element_at(F.transform(inputs, lambda i: measure(i["x"], i["k"], i["changes"])), 1)
+    inputs = F.array(F.struct(codes.alias("x"), F.length(alphabet).cast("double").alias("k")))
+    return F.element_at(F.transform(inputs, lambda i: measure(i["x"], i["k"])), 1)
 
 
 def next_square(state: Column, code: Column) -> Column:
