@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.common import read_table
 from shelfscope.llm.files import scratch_folder
-from shelfscope.llm.languages import UNKNOWN, identify, sample_texts
+from shelfscope.llm.languages import identify, sample_texts
 from shelfscope.llm.leaks import mark_leaks
 from shelfscope.llm.mixing import mixed_documents
 from shelfscope.llm.near_copies import near_copies
@@ -22,8 +22,11 @@ from shelfscope.llm.secrets import redact
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are in no language at all: no text, or not a single letter."""
-    judged = identify(docs.withColumn("_all", F.struct(*docs.columns)).select("_all", "text"), sample_texts(docs))
-    return judged.where(F.col("lang_pred") != UNKNOWN).select("_all.*")
+    samples = sample_texts(docs)
+    if not samples:                                  # nothing to tell languages by, so any letter will do
+        return docs.where(F.col("text").rlike(r"[\p{L}\p{M}]"))
+    judged = identify(docs.withColumn("_all", F.struct(*docs.columns)).select("_all", "text"), samples)
+    return judged.where("score > 0").select("_all.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
