@@ -29,7 +29,7 @@ from shelfscope.session import materialize
 
 MAGIC = b"WARC/1."
 END = b"\r\n\r\n"                                    # after a record's headers, and after its content
-HEADER_BYTES = 1 << 16
+HEADER_BYTES = 1 << 16                               # read at a time; headers may be longer
 PAGE_URI = "urn:page:"
 
 
@@ -85,6 +85,29 @@ def parse_header(head: bytes) -> dict[str, str] | None:
     return fields if fields.get("content-length", "").isdecimal() else None
 
 
+def read_header(file, at: int) -> bytes | None:
+    """The header block at an offset, however long it is, or None if there can't be one.
+
+    Reading on stops at the first line that isn't a header's, so text that only
+    starts like a record is not read to the end of the file.
+    """
+    file.seek(at)
+    head, line = bytearray(), 0
+    while more := file.read(HEADER_BYTES):
+        seen = max(0, len(head) - len(END) + 1)
+        head += more
+        stop = head.find(END, seen)
+        if stop >= 0:
+            return bytes(head[:stop])
+        while (end := head.find(b"\r\n", max(line, seen))) >= 0:
+            if not (re.fullmatch(rb"WARC/1\.\d", head[line:end]) if line == 0 else b":" in head[line:end]):
+                return None
+            line = end + 2
+        if line == 0:
+            return None
+    return None
+
+
 def candidates(blocks: DataFrame) -> DataFrame:
     """``(path, at, next)`` of everything in the blocks that could be a record.
 
@@ -96,13 +119,14 @@ def candidates(blocks: DataFrame) -> DataFrame:
                 with open_file(path) as file:
                     file.seek(start)
                     data = file.read(min(BLOCK_BYTES + HEADER_BYTES, size - start))
-                found, at = [], data.find(MAGIC)
-                while 0 <= at < BLOCK_BYTES:
-                    stop = data.find(END, at, at + HEADER_BYTES)
-                    fields = parse_header(data[at:stop]) if stop >= 0 else None
-                    if fields:
-                        found.append((start + at, start + stop + len(END) + int(fields["content-length"]) + len(END)))
-                    at = data.find(MAGIC, at + 1)
+                    found, at = [], data.find(MAGIC)
+                    while 0 <= at < BLOCK_BYTES:
+                        stop = data.find(END, at, at + HEADER_BYTES)
+                        head = data[at:stop] if stop >= 0 else read_header(file, start + at)
+                        fields = parse_header(head) if head else None
+                        if fields:
+                            found.append((start + at, start + at + len(head) + len(END) + int(fields["content-length"]) + len(END)))
+                        at = data.find(MAGIC, at + 1)
                 leaves: dict[int, int] = {}
                 for at, after in reversed(found):
                     leaves[at] = leaves.get(after, after)
@@ -135,8 +159,7 @@ def reachable(starts: DataFrame) -> DataFrame:
 
 def read_record(file, at: int) -> tuple[int, dict]:
     """The record at an offset, as a row of ``SCHEMA``, and the offset of the next one."""
-    file.seek(at)
-    head = file.read(HEADER_BYTES).partition(END)[0]
+    head = read_header(file, at)
     fields = parse_header(head)
     start, size = at + len(head) + len(END), int(fields["content-length"])
     file.seek(start)
