@@ -56,7 +56,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     rows = rows.withColumn("digest", F.sha1("payload"))
     digests = materialize(rows.select("page_id", "digest", F.octet_length("payload").alias("size")))
     same = digests.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = materialize(digests.join(same, "digest").where("page_id != first").select(F.col("page_id").alias("again"), "first"))
+    revisits = materialize(digests.join(same, "digest").where("page_id != first").select(F.col("page_id").alias("again"), F.unhex("digest").alias("payload_sha1"), "first").distinct())
 
     def records(batches):
         for batch in batches:
@@ -66,9 +66,9 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
                 found.append(head if first is not None else head + payload)
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["record"])
 
-    # A revisit is two ids here, so even millions go to the pages; beyond that the pages are shuffled once.
+    # A revisit is two ids and a digest here, so even millions go to the pages; beyond that the pages are shuffled once.
     revisits = small_side(revisits, 2_000_000)
-    joined = rows.join(revisits, rows["page_id"] == revisits["again"], "left").select("page_id", "url", "payload", "digest", "first")
+    joined = rows.join(revisits, (rows["page_id"] == revisits["again"]) & (F.unhex(rows["digest"]) == revisits["payload_sha1"]), "left").select("page_id", "url", "payload", "digest", "first")
     # Spark's text writer puts the bytes down as they are and ends each record as the format wants it.
     joined.mapInArrow(records, "record binary").select(F.col("record").cast("string").alias("value")).write.option("lineSep", END.decode()).text(folder)
 
