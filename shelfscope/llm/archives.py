@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm.common import read_table, small_side
-from shelfscope.llm.files import BLOCK_BYTES, file_blocks, open_file, scratch_folder
+from shelfscope.llm.files import BLOCK_BYTES, file_blocks, open_file, passing_folder
 from shelfscope.session import materialize
 
 MAGIC = b"WARC/1."
@@ -204,9 +204,9 @@ ARROW = pa.schema([*((n, pa.string()) for n in ("record_id", "record_type", "tar
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, read the archives back and list the records found."""
-    target = scratch_folder(spark, "archives")
-    write_archives(read_table(spark, folder, "pages"), target)
     page = lambda name: F.regexp_extract(name, rf"^<{PAGE_URI}(-?\d+)>$", 1)
-    return read_archives(spark, target).select(
-        page("record_id").cast("long").alias("page_id"), "payload_bytes", F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
-        "record_type", F.when(F.col("refers_to").isNotNull(), page("refers_to").cast("long")).alias("refers_to"))
+    with passing_folder(spark, "archives") as target:
+        write_archives(read_table(spark, folder, "pages"), target)
+        return materialize(read_archives(spark, target).select(
+            page("record_id").cast("long").alias("page_id"), "payload_bytes", F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
+            "record_type", F.when(F.col("refers_to").isNotNull(), page("refers_to").cast("long")).alias("refers_to")))

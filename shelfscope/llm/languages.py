@@ -7,9 +7,10 @@ same language needs few long phrases, other text many short ones; phrases
 times the bits that name a place in the sample, per character, estimate the
 cross entropy between the two (Ziv and Merhav, 1993). The lowest wins.
 
-The automaton is a dense table of next states in which a missing transition
-already holds the state after starting a new phrase, so one look-up per
-character does the whole parse. Texts are cut into blocks of ``BLOCK``
+Only the transitions that exist are stored: the rows of all states lie over one
+another in one array, each moved until its entries fall on free places, so a
+language of thousands of characters takes a few megabytes. A character without a
+transition starts a new phrase. Texts are cut into blocks of ``BLOCK``
 characters that advance side by side as one vector; a cut can only end a
 phrase early, for every language alike.
 """
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import functools
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,7 @@ BLOCKS_PER_STEP = 8192
 SAMPLE_DOCS = 80
 PASSAGE_CHARS = 320
 TOTAL_CHARS = 2_000_000
+MOST_LANGUAGES = 500
 
 
 def letters(text: str) -> np.ndarray:
@@ -45,11 +48,22 @@ def letters(text: str) -> np.ndarray:
     return points[kept]
 
 
-def automaton(sample: np.ndarray, symbols: int) -> np.ndarray:
-    """Next states (state x symbol) of the suffix automaton of ``sample``; ~s marks a new phrase in state s.
+def has_letter(read: np.ndarray) -> bool:
+    """Whether ``letters`` found more than accents and other marks."""
+    table = lower_case_points("L")
+    return bool(table[read[:64]].any() or table[read[64:]].any())
 
-    State 0 is where no phrase is open: any symbol starts one from there.
-    """
+
+class Table(NamedTuple):
+    """Transitions of an automaton: that of state s for a symbol c lies at ``place[s] + c`` if ``owner`` there is s."""
+    place: np.ndarray
+    owner: np.ndarray
+    target: np.ndarray
+    start: np.ndarray                # state after a new phrase's first symbol
+
+
+def automaton(sample: np.ndarray, symbols: int) -> Table:
+    """The suffix automaton of ``sample``. In state 0 no phrase is open: any symbol starts one from there."""
     step, link, length = [{}], [-1], [0]
     last = 0
     for symbol in sample.tolist():
@@ -75,14 +89,21 @@ def automaton(sample: np.ndarray, symbols: int) -> np.ndarray:
                     step[at][symbol] = twin
                     at = link[at]
         last = new
-    fresh = np.zeros(symbols, np.int32)
-    for symbol, state in step[0].items():
-        fresh[symbol] = state
-    table = np.repeat(~fresh[None, :], len(step), axis=0)
-    for state, moves in enumerate(step):
-        if state and moves:
-            table[state, list(moves)] = list(moves.values())
-    return table
+    start = np.zeros(symbols, np.int32)
+    start[list(step[0])] = list(step[0].values())
+    moves = sorted(((list(row), state) for state, row in enumerate(step) if state and row), key=lambda m: -len(m[0]))
+    room = max(64, 4 * sum(len(row) for row, _ in moves))
+    place = np.zeros(len(step), np.int32)
+    owner, target = np.full(room + symbols, -1, np.int32), np.zeros(room + symbols, np.int32)
+    taken, at = bytearray(room + symbols), 0
+    for row, state in moves:                         # the fullest rows first, while there is room
+        while any(taken[at + symbol] for symbol in row):
+            at = (at + 40_503) % room
+        place[state] = at
+        for symbol in row:
+            taken[at + symbol] = 1
+            owner[at + symbol], target[at + symbol] = state, step[state][symbol]
+    return Table(place, owner, target, start)
 
 
 class Parser:
@@ -112,10 +133,10 @@ class Parser:
         for lo in range(0, len(owner), BLOCKS_PER_STEP):
             part = np.ascontiguousarray(blocks[lo:lo + BLOCKS_PER_STEP].T)
             for k, table in enumerate(self.tables):
-                found[:, k] += np.bincount(owner[lo:lo + BLOCKS_PER_STEP], self.parse(table.reshape(-1), part), len(texts))
+                found[:, k] += np.bincount(owner[lo:lo + BLOCKS_PER_STEP], self.parse(table, part), len(texts))
         return found
 
-    def parse(self, table: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    def parse(self, table: Table, columns: np.ndarray) -> np.ndarray:
         """Phrases of each block; ``columns`` holds the blocks' n-th symbols together, -1 after an end."""
         state = np.zeros(columns.shape[1], np.int32)
         count = np.zeros(columns.shape[1], np.int32)
@@ -125,10 +146,10 @@ class Parser:
                 if ended.all():
                     break
                 symbols = np.where(ended, GAP, symbols)
-            state = table[state * self.width + symbols]
-            new = state >> 31                        # -1 where a phrase starts
-            count -= new if not ended.any() else np.where(ended, 0, new)
-            state ^= new
+            at = table.place[state] + symbols
+            goes_on = table.owner[at] == state
+            state = np.where(goes_on, table.target[at], table.start[symbols])
+            count += ~(goes_on | ended)
         return count
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
@@ -140,7 +161,7 @@ class Parser:
         least = cost.min(axis=1, initial=np.inf)
         score = 1 / np.exp2(np.clip(least[:, None] - cost, -60, 0)).sum(axis=1).clip(1)
         best = cost.argmin(axis=1)
-        spoken = [bool(t.any()) for t in read]
+        spoken = [has_letter(t) for t in read]
         return ([self.languages[b] if s else UNKNOWN for b, s in zip(best, spoken)],
                 [float(p) if s else 0.0 for p, s in zip(score, spoken)])
 
@@ -158,10 +179,13 @@ def sample_texts(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, passage_chars:
     Of each language the ``sample_docs`` documents whose ids hash lowest give
     one passage of ``passage_chars`` characters each, from a place that the id
     decides. With so many languages that all samples together would exceed
-    ``total_chars``, each one shrinks alike.
+    ``total_chars``, each one shrinks alike. The ``MOST_LANGUAGES`` commonest are learned.
     """
     rank = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
+    langs = [r.lang for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()]
+    known = known.where(F.col("lang").isin(langs))
+    sample_docs = min(sample_docs, -(-total_chars // (passage_chars * max(1, len(langs)))))
     chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(rank)).where(F.col("place") <= sample_docs)
     room = F.greatest(F.length("text") - passage_chars + 1, F.lit(1))
     passages = known.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(

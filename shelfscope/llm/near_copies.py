@@ -186,11 +186,11 @@ def near_copies(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame
     ``fingerprint`` is 16 lower-case hex digits. ``component_id`` is the
     smallest ``doc_id`` that a document reaches over links, itself included.
     NULL and wordless texts have fingerprint zero and are linked like any
-    other. Extra columns are ignored; an empty table gives no rows.
+    other. Rows without an id link nothing and get the group of their equals, if any. Extra columns are ignored; an empty table gives no rows.
     """
     found = materialize(fingerprints(docs, shingle))
     points = materialize(found.groupBy("fp").agg(F.min("doc_id").alias("node")))
-    groups = components(links(points, radius))
+    groups = components(links(points.where("node is not null"), radius))
     rooted = points.join(groups, "node", "left").select("fp", F.coalesce("root", "node").alias("component_id"))
     return found.join(rooted, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")

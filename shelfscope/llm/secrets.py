@@ -6,19 +6,20 @@ letters is tested for looking drawn at random. Its encoding (hexadecimal, base32
 or base64) is inferred from its characters, and over that alphabet three
 statistics are taken: chi-squared for equal use of all characters, the number of
 runs above and below the alphabet's middle, and the correlation of neighbours.
-A random key passes all three.
+For a random key each is near zero, in standard deviations; for names, paths and
+counters at least one seldom is.
 
-Names and paths with numbers in them are often long, but stay within one kind
-of character for a while and use some letters much more than others, whereas
-random strings keep changing between upper case, lower case and digits and use
-all letters alike. So each string also gets a bound on the probability that
-ordinary text is as much like a random string, and Benjamini and Hochberg's
-procedure over the strings of all documents picks the cut-off at which at most
-``false_share`` of those reported are ordinary. Long strings thus pass easily
-and short ones only with strong evidence.
+So every statistic is evidence: its density for a random string over the flat one
+assumed for ordinary text. A fourth piece is how the string is spelled, as names
+stay within one kind of character for a while and use some letters more than
+others. Together they bound the probability that ordinary text is as much like
+a random string, and Benjamini and Hochberg's procedure over the strings of all
+documents picks the cut-off at which at most ``false_share`` of those reported
+are ordinary. Long strings thus pass easily and short ones only with strong evidence.
 
 Everything is a column expression; the only thing taken from the whole corpus
-is the cut-off, from counts per rounded probability.
+is the cut-off, from counts per rounded probability. Long texts are searched in
+parts, cut where no secret can lie, so the time grows with the length.
 """
 
 from __future__ import annotations
@@ -59,8 +60,12 @@ CHOICE = "(?<=[A-Z])(?=[A-Za-z])|(?<=[a-z])(?=[A-Z0-9])|(?<=[0-9])(?=[A-Za-z])"
 LETTER_SHARES = (("aeinorst", 0.08), ("cdhlmu", 0.038), ("bfgkpvwy", 0.014), ("jqxz", 0.005))
 # Strings drawn from fewer characters than all 62 letters and digits.
 SMALL_ALPHABETS = (("^(?:[0-9a-f]*|[0-9A-F]*)$", 16), ("^[A-Z2-7]*$", 32), ("^(?:[0-9a-z]*|[0-9A-Z]*)$", 36))
-# Largest standard score that still counts as random, about one in 10,000 two-sided.
-LIMIT = 3.9
+# The tests, and the range of standard scores over which ordinary text is taken to be spread evenly.
+TESTS = ("chi2", "runs", "serial")
+SPREAD = 10.0
+# Parts of long texts: this many characters, then up to one that no secret holds, or a space within plain words.
+PART_CHARS = 4000
+PART = rf"""(?s).{{{PART_CHARS}}}.*?(?:[^A-Za-z0-9+/_.=:"'\x20-]|(?<=[^:=\x20"'])\x20(?=[^:=\x20"']))|.+"""
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -116,7 +121,7 @@ def battery(value: Column) -> Column:
     alphabet = F.coalesce(*[F.when(fit, F.lit(chars)) for _, fit, chars in fits])
     bare = F.regexp_replace(F.translate(value, "-_", "+/"), "=+$", "")
     cased = F.when(encoding == "hex", F.lower(bare)).otherwise(bare)
-    codes = F.transform(F.split(cased, "(?!^)"), lambda c: F.instr(alphabet, c).cast("double"))
+    codes = F.transform(F.split(cased, ""), lambda c: F.instr(alphabet, c).cast("double"))
     ordinary = F.element_at(F.transform(F.array(F.translate(bare, "+/", "")), ordinary_chance), 1)
 
     def measure(x: Column, k: Column) -> Column:
@@ -142,33 +147,52 @@ def next_square(state: Column, code: Column) -> Column:
     return F.struct(code.alias("last"), met.alias("met"), (state["sum"] + 2 * met - 1).alias("sum"))
 
 
-def scan(text: Column) -> tuple[Column, Column]:
-    """Spans of known kinds ``array<struct<start, kind, end>>`` in order, and all tested strings with their battery."""
-    text = F.coalesce(text, F.lit(""))
+def parts(text: Column) -> Column:
+    """``array<struct<start, text>>``: the text, cut into parts such that every secret lies in one."""
+    cut = F.regexp_extract_all(text, F.lit(PART), F.lit(0))
+    begun = F.aggregate(cut, F.expr("named_struct('at', 0, 'found', CAST(array() AS array<struct<start:int,text:string>>))"),
+                        lambda s, p: F.struct((s["at"] + F.length(p)).alias("at"),
+                                              F.array_append(s["found"], F.struct(s["at"].alias("start"), p.alias("text"))).alias("found")),
+                        lambda s: s["found"])
+    return F.when(F.length(text) > PART_CHARS, begun).otherwise(F.array(F.struct(F.lit(0).alias("start"), text.alias("text"))))
 
-    def of_kind(kind: int, pattern: str, group: int, least: int) -> Column:
-        long_enough = F.filter(located(text, pattern), lambda s: F.length(F.regexp_extract(s["value"], pattern, group)) >= least)
-        return F.transform(long_enough, lambda s: F.struct(s["start"].alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end")))
 
-    known = [of_kind(kind, *rule) for kind, (_, *rule) in enumerate(KNOWN)]
-    tested = F.transform(located(text, CANDIDATE), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), battery(s["value"]).alias("tests")))
-    return F.array_sort(F.concat(*known)), tested
+def scan(text: Column) -> Column:
+    """For each of a text's parts ``struct<known, tested>``: spans ``struct<start, kind, end>`` of known
+    kinds in order, and all tested strings with their battery."""
+    def scanned(part: Column) -> Column:
+        def of_kind(kind: int, pattern: str, group: int, least: int) -> Column:
+            long_enough = F.filter(located(part["text"], pattern), lambda s: F.length(F.regexp_extract(s["value"], pattern, group)) >= least)
+            return F.transform(long_enough, lambda s: F.struct(
+                (part["start"] + s["start"]).alias("start"), F.lit(kind).alias("kind"), (part["start"] + s["end"]).alias("end")))
 
+        known = [of_kind(kind, *rule) for kind, (_, *rule) in enumerate(KNOWN)]
+        tested = F.transform(located(part["text"], CANDIDATE), lambda s: F.struct(
+            (part["start"] + s["start"]).alias("start"), (part["start"] + s["end"]).alias("end"), battery(s["value"]).alias("tests")))
+        return F.struct(F.array_sort(F.concat(*known)).alias("known"), tested.alias("tested"))
 
-def passes(tests: Column) -> Column:
-    """Whether the string looks random by all three tests."""
-    return (tests["chi2"] <= LIMIT) & (F.abs(tests["runs"]) <= LIMIT) & (F.abs(tests["serial"]) <= LIMIT)
+    return F.transform(parts(F.coalesce(text, F.lit(""))), scanned)
+
+
+def chance(tests: Column, used: tuple[str, ...] = TESTS) -> Column:
+    """log10 of the bound on the chance that ordinary text looks as random, rounded up to a tenth, at least -40.
+
+    Adds to ``ordinary`` the log density ratio of each statistic in ``used``.
+    """
+    total = tests["ordinary"]
+    for name in used:
+        total += tests[name] * tests[name] / (2 * math.log(10)) + math.log10(math.sqrt(2 * math.pi) / SPREAD)
+    return F.greatest(F.least(F.ceil(total * 10) / 10, F.lit(0.0)), F.lit(-40.0)).cast("double")
 
 
 def cut_off(scanned: DataFrame, false_share: float) -> float:
     """The largest log10 probability to report, by Benjamini and Hochberg over every tested string.
 
-    ``scanned`` has the column ``tested``. Probabilities are rounded up to a
-    tenth of a decade and not told apart below 1e-40, so the procedure runs on at
+    ``scanned`` has a text's `scan` in the column ``parts``. As `chance` is rounded, the procedure runs on at
     most 401 counts. Without a string to report it is minus infinity.
     """
-    chance = F.when(passes(F.col("tests")), F.greatest(F.ceil(F.col("tests.ordinary") * 10) / 10, F.lit(-40.0))).otherwise(0.0)
-    counts = scanned.select(F.inline("tested")).groupBy(chance.cast("double").alias("p")).agg(F.count(F.lit(1)).alias("n"))
+    tested = scanned.select(F.explode("parts.tested").alias("tested")).select(F.inline("tested"))
+    counts = tested.groupBy(chance(F.col("tests")).alias("p")).agg(F.count(F.lit(1)).alias("n"))
     so_far = F.sum("n").over(Window.orderBy("p"))
     everything = F.sum("n").over(Window.partitionBy())
     ranked = counts.select("p", (so_far / everything).alias("share"))
@@ -178,7 +202,7 @@ def cut_off(scanned: DataFrame, false_share: float) -> float:
 
 def all_spans(known: Column, tested: Column, cut: float) -> Column:
     """Known spans and the random strings that lie in none of them, by start, then kind."""
-    found = F.filter(tested, lambda t: passes(t["tests"]) & (F.ceil(t["tests"]["ordinary"] * 10) / 10 <= F.lit(cut))
+    found = F.filter(tested, lambda t: (chance(t["tests"]) <= F.lit(cut))
                      & ~F.exists(known, lambda k: (k["start"] <= t["start"]) & (t["end"] <= k["end"])))
     return F.array_sort(F.concat(known, F.transform(found, lambda t: F.struct(
         t["start"].alias("start"), F.lit(len(KNOWN)).alias("kind"), t["end"].alias("end")))))
@@ -196,24 +220,28 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
     ``known`` lists the spans of known kinds, ``spans`` also the random strings
     outside them. NULL and empty texts have none. Other columns are ignored.
     """
-    known, tested = scan(F.col("text"))
-    scanned = materialize(docs.select("doc_id", known.alias("known"), tested.alias("tested")))
-    return scanned.select("doc_id", "known", all_spans(F.col("known"), F.col("tested"), cut_off(scanned, false_share)).alias("spans"))
+    scanned = materialize(docs.select("doc_id", scan(F.col("text")).alias("parts")))
+    cut = cut_off(scanned, false_share)
+    return scanned.select("doc_id", F.flatten("parts.known").alias("known"),
+                          F.flatten(F.transform("parts", lambda p: all_spans(p["known"], p["tested"], cut))).alias("spans"))
 
 
 def redact(docs: DataFrame, mark: str = "[SECRET]", false_share: float = 0.01) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; all rows and other columns stay."""
-    known, tested = scan(F.col("text"))
-    cut = cut_off(docs.select(tested.alias("tested")), false_share)
+    scanned = scan(F.col("text"))
+    cut = cut_off(docs.select(scanned.alias("parts")), false_share)
+
+    def masked(part: Column, found: Column) -> Column:
+        def step(state: Column, span: Column) -> Column:
+            start, end = span["start"] - part["start"], span["end"] - part["start"]
+            gap = F.substring(part["text"], state["at"] + 1, F.greatest(start - state["at"], F.lit(0)))
+            piece = F.when(start >= state["at"], F.concat(gap, F.lit(mark))).otherwise("")
+            return F.struct(F.greatest(state["at"], end).alias("at"), F.array_append(state["out"], piece).alias("out"))
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        piece = F.when(span["start"] >= state["at"], F.concat(gap, F.lit(mark))).otherwise("")
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.array_append(state["out"], piece).alias("out"))
+        return F.aggregate(all_spans(found["known"], found["tested"], cut), F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<string>)").alias("out")),
+                           step, lambda s: F.concat(F.array_join(s["out"], ""), F.substring(part["text"], s["at"] + 1, F.length(part["text"]))))
 
-    pieces = F.aggregate(all_spans(known, tested, cut), F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<string>)").alias("out")),
-                         step, lambda s: F.concat(F.array_join(s["out"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    return docs.withColumn("text", F.when(F.col("text").isNotNull(), pieces))
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), F.array_join(F.zip_with(parts(F.col("text")), scanned, masked), "")))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

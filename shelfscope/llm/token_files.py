@@ -7,17 +7,22 @@ first of its block starts right after the one before it. For the first, the star
 lies in an earlier block: a running maximum over the blocks' last separators, one
 small row per block, gives it, and a running sum of their counts gives each
 document its number in the file.
+
+`write_token_files` makes such files and notes, in the same pass, which document went where.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm.common import small_side
-from shelfscope.llm.files import BLOCK_BYTES, file_blocks, open_file
+from shelfscope.llm.files import BLOCK_BYTES, create_file, file_blocks, open_file
 from shelfscope.session import materialize, ship_package
 
 
@@ -63,3 +68,34 @@ def count_tokens(spark: SparkSession, folder: str, separator: int, width: int =
     tails = blocks.where("start = 0").select("path", F.floor(F.col("size") / width).alias("ids")).join(ends, "path", "left").select(
         "path", F.coalesce("n", F.lit(0)).alias("document"), rest.alias("start"), (F.col("ids") - rest).alias("tokens"))
     return whole.unionByName(tails.where("tokens > 0"))
+
+
+def write_token_files(docs: DataFrame, encode: Callable[[str], list[int]], folder: str, separator: int, width: int = 2) -> DataFrame:
+    """Write the token ids of all texts to flat files of ``folder``; returns ``(doc_id, file, document)``.
+
+    ``file`` is a file's name and ``document`` a document's number in it. NULL
+    texts have no tokens. Each attempt of a task writes a file of its own, so files
+    of attempts that failed or came second may lie in the folder; no returned row names them.
+    """
+    def run(batches):
+        name, place = f"{uuid.uuid4().hex}.ids", 0
+        end = separator.to_bytes(width, "little")
+        with create_file(f"{folder}/{name}") as file:
+            for batch in batches:
+                for text in batch.column(1).to_pylist():
+                    file.write(np.array(encode(text or ""), f"<u{width}").tobytes() + end)
+                places = np.arange(place, place := place + batch.num_rows)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([name] * len(places), pa.string()), pa.array(places)],
+                                                 names=["doc_id", "file", "document"])
+
+    return materialize(docs.select("doc_id", "text").mapInArrow(run, "doc_id long, file string, document long"))
+
+
+def count_written(spark: SparkSession, written: DataFrame, folder: str, separator: int, width: int = 2) -> DataFrame:
+    """``(doc_id, tokens)`` of every document that `write_token_files` returned, counted in its files.
+
+    Fails if a file doesn't hold a document that was written to it.
+    """
+    counts = count_tokens(spark, folder, separator, width).select(F.regexp_extract("path", "[^/]*$", 0).alias("file"), "document", "tokens")
+    missing = F.raise_error(F.concat(F.lit("a document is missing in "), "file")).cast("long")
+    return written.join(counts, ["file", "document"], "left").select("doc_id", F.coalesce("tokens", missing).alias("tokens"))

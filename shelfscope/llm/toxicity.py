@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import functools
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -100,7 +102,8 @@ def measure(text: str | None, lexicon: Lexicon) -> tuple[float, float]:
             harmless.append((start, end))
         else:
             hits[start] = max(weight, hits.get(start, 0.0))
-    total = sum(w for at, w in hits.items() if not any(a <= at <= b for a, b in harmless))
+    starts, reach = [a for a, _ in sorted(harmless)], list(accumulate((b for _, b in sorted(harmless)), max))
+    total = sum(w for at, w in hits.items() if not ((n := bisect_right(starts, at)) and at <= reach[n - 1]))
     return float(np.log1p(1000 * total / words.count(" "))), float(np.log1p(total))
 
 

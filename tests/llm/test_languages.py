@@ -37,9 +37,18 @@ def test_letters_fold_case_and_gaps():
     assert not len(lg.letters(""))
 
 
+def test_large_alphabets_stay_small():
+    rng = np.random.default_rng(2)
+    samples = {f"l{k}": "".join(map(chr, rng.integers(0x4E00 + 700 * k, 0x4E00 + 700 * k + 3000, 25_000).tolist())) for k in range(3)}
+    samples["latin"] = "".join(rng.choice(list("abcdefgh "), 25_000))
+    parser = lg.Parser(samples)
+    assert sum(part.nbytes for table in parser.tables for part in table) < 4 * 10_000_000
+    assert parser.predict([samples["l2"][500:560], "abc " * 9])[0] == ["l2", "latin"]
+
+
 def test_odd_rows(spark):
     samples = {"aa": "kala kana kala", "bb": "moro toro moro"}
-    rows = [(1, None, 0.5), (2, "", 1.0), (3, "123 !!", None), (4, "kala kana", 2.0), (5, "MORO toro " * 5000, None), (5, "moro", 3.0)]
+    rows = [(1, None, 0.5), (2, "", 1.0), (3, "\u2764\ufe0f 123 !!", None), (4, "kala kana", 2.0), (5, "MORO toro " * 5000, None), (5, "moro", 3.0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score double")
     got = sorted((r.doc_id, r.lang_pred, round(r.score, 3)) for r in lg.identify(docs, samples).collect())
     assert [g[:2] for g in got] == [(1, "und"), (2, "und"), (3, "und"), (4, "aa"), (5, "bb"), (5, "bb")]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
+import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,3 +71,18 @@ def test_odd_rows(spark, module):
     assert module.score(table.limit(0), model).count() == 0
     nothing = module.learn(table.limit(0), table.limit(0), F.lit(True))
     assert module.score(table, nothing).count() == len(rows)
+
+
+def test_measure_equals_plain_search():
+    # Made-up terms and phrases.
+    lexicon = toxicity.Lexicon((("trash", 2.0), ("trashy ", 5.0), ("clown", 3.0)), ("trash can", "can trash", "clown fish"))
+    rng = random.Random(6)
+    for size in (1, 5, 30, 3000):
+        text = " ".join(rng.choice(["trash", "can", "trashy", "clown", "fish", "fishes", "tr4sh", "word"]) for _ in range(size))
+        words = toxicity.folded(text)
+        harmless = [range(m.start(), m.start() + len(p) + 1) for p in lexicon.exceptions for m in re.finditer(f"(?= {p})", words)]
+        total, shielded = 0.0, set().union(*harmless)
+        for at in (m.start() for m in re.finditer(" (?=.)", words)):
+            found = [w for term, w in lexicon.weights if words.startswith(term, at + 1)]
+            total += max(found, default=0.0) if at not in shielded else 0.0
+        assert toxicity.measure(text, lexicon) == pytest.approx((math.log1p(1000 * total / words.count(" ")), math.log1p(total)))

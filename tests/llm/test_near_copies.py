@@ -70,6 +70,12 @@ def test_planes_find_every_close_pair():
         assert set(zip(a.tolist(), b.tolist())) == want
 
 
+def test_rows_without_an_id(spark):
+    rows = [(None, "a b c"), (None, "a b c"), (4, "a b c"), (None, "quite another text"), (5, None)]
+    got = nc.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), str(r.component_id)) for r in got) == [("4", "4"), ("5", "5"), ("None", "4"), ("None", "4"), ("None", "None")]
+
+
 def test_empty_table(spark):
     assert nc.near_copies(spark.createDataFrame([], SCHEMA)).count() == 0
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from shelfscope.llm.token_files import count_tokens
+from shelfscope.llm.token_files import count_tokens, count_written, write_token_files
 
 
 @pytest.mark.parametrize("width,block_bytes", [(2, 7), (2, 64), (4, 40), (4, 1 << 20)])
@@ -29,3 +29,20 @@ def test_counts_match_plain_scan(spark, tmp_path, width, block_bytes):
 
 def test_no_files(spark, tmp_path):
     assert count_tokens(spark, str(tmp_path), separator=0).count() == 0
+
+
+def test_written_documents_get_their_own_counts(spark, tmp_path):
+    rows = [(i if i % 50 else None, None if i % 7 == 0 else "x" * (i % 23)) for i in range(700)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(9)
+    written = write_token_files(docs, lambda text: [7] * len(text), str(tmp_path / "ids"), separator=9)
+    (tmp_path / "ids" / "lost-attempt.ids").write_bytes(b"\x09\x00" * 5)
+    count = lambda: count_written(spark, written, str(tmp_path / "ids"), separator=9)
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", "3")      # other splits than when the files were written
+    try:
+        got = sorted(map(tuple, count().collect()), key=repr)
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+    assert got == sorted(((i, len(t or "")) for i, t in rows), key=repr)
+    (tmp_path / "ids" / written.first().file).write_bytes(b"")
+    with pytest.raises(Exception, match="a document is missing"):
+        count().collect()
