@@ -8,13 +8,16 @@ are shuffled once by their id to meet their rectangles.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfscope.functions.pixels import as_bgr, canny, contrast, grey, mask_runs, median3
+from shelfscope.functions.pixels import as_bgr, contrast, grey, mask_runs, median3, strong_edges, thin_edges
 from shelfscope.operators.contours import contour_area, extract_contours
 from shelfscope.operators.masks import RUNS_SCHEMA, by_photo, product_mask
 
@@ -29,6 +32,8 @@ MASKED_SCHEMA = T.StructType([
     T.StructField("data", T.BinaryType()),
 ])
 
+EDGES_SCHEMA = T.StructType([*RUNS_SCHEMA, T.StructField("setting", T.IntegerType())])
+
 
 def usable_regions(verdicts: DataFrame) -> DataFrame:
     return verdicts.filter(F.col("flag") == 1).select("file_id", "x1", "x2", "y1", "y2")
@@ -89,20 +94,27 @@ def mask_to_region(files: DataFrame, verdicts: DataFrame) -> DataFrame:
 EDGE_MARGIN = 6
 
 
-def shelf_edges(bgr, x1, x2, y1, y2, median: int = 3, mode: str = "range",
-                low: float = 50, high: float = 255):
-    """Canny edges of the masked photo, computed on the rectangle and its margin.
+@dataclass(frozen=True)
+class EdgeSetting:
+    """How edges are found: the contrast filter (see ``pixels.contrast``) and Canny's two thresholds."""
+    contrast: str = "range"
+    low: float = 50
+    high: float = 255
+
 
-    Returns the edge mask of the crop and the crop's top-left (y0, x0). The
+def shelf_edges(bgr, x1, x2, y1, y2, median: int = 3, settings: Sequence[EdgeSetting] = (EdgeSetting(),)):
+    """Canny edges of the masked photo for each setting, computed on the rectangle and its margin.
+
+    Returns the edge masks of the crop and the crop's top-left (y0, x0). The
     result equals the edges of the whole masked frame: outside the crop every
     stage is zero, and where the crop meets the frame edge the border
-    repetition is the frame's own.
+    repetition is the frame's own. What settings have in common is computed once.
     """
     h, w = bgr.shape[:2]
     xa, xb = _clip(x1, x2, w)
     ya, yb = _clip(y1, y2, h)
     if xa >= xb or ya >= yb:
-        return np.zeros((0, 0), dtype=bool), 0, 0
+        return [np.zeros((0, 0), dtype=bool)] * len(settings), 0, 0
     y0, y_end = max(0, ya - EDGE_MARGIN), min(h, yb + EDGE_MARGIN)
     x0, x_end = max(0, xa - EDGE_MARGIN), min(w, xb + EDGE_MARGIN)
     crop = np.zeros((y_end - y0, x_end - x0, 3), dtype=np.uint8)
@@ -112,19 +124,23 @@ def shelf_edges(bgr, x1, x2, y1, y2, median: int = 3, mode: str = "range",
         g = median3(g)
     elif median != 1:
         raise ValueError("only 3x3 or no median filtering is supported")
-    return canny(contrast(g, mode), low, high), y0, x0
+    least = {}
+    for s in settings:
+        least[s.contrast] = min(s.low, s.high, least.get(s.contrast, s.low))
+    thin = {mode: thin_edges(contrast(g, mode), low) for mode, low in least.items()}
+    return [strong_edges(thin[s.contrast], min(s.low, s.high), max(s.low, s.high)) for s in settings], y0, x0
 
 
 def edge_mask(bgr, x1, x2, y1, y2, median: int = 3, mode: str = "range",
               low: float = 50, high: float = 255) -> np.ndarray:
     """Edges of the masked photo as a full-frame mask: grey, median, contrast filter, Canny."""
     out = np.zeros(bgr.shape[:2], dtype=bool)
-    part, y0, x0 = shelf_edges(bgr, x1, x2, y1, y2, median, mode, low, high)
+    (part,), y0, x0 = shelf_edges(bgr, x1, x2, y1, y2, median, [EdgeSetting(mode, low, high)])
     out[y0:y0 + part.shape[0], x0:x0 + part.shape[1]] = part
     return out
 
 
-def _edges_fn(median, mode, low, high):
+def _edges_fn(median, settings):
     def run(batches):
         for batch in batches:
             c = batch.to_pydict()
@@ -134,30 +150,38 @@ def _edges_fn(median, mode, low, high):
                 bgr = as_bgr(c["data"][i], h, w, c["n_channels"][i])
                 if bgr is None:
                     continue
-                part, y0, x0 = shelf_edges(bgr, c["x1"][i], c["x2"][i], c["y1"][i], c["y2"][i],
-                                           median, mode, low, high)
-                ys, a, b = mask_runs(part)
-                ys, a, b = ys + np.int32(y0), a + np.int32(x0), b + np.int32(x0)
-                n = len(ys)
-                if n:
-                    out.append(pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(n, c["file_id"][i], dtype=np.int64)),
-                         pa.array(np.full(n, h, dtype=np.int32)), pa.array(np.full(n, w, dtype=np.int32)),
-                         pa.array(ys), pa.array(a), pa.array(b)], names=RUNS_SCHEMA.fieldNames()))
+                parts, y0, x0 = shelf_edges(bgr, c["x1"][i], c["x2"][i], c["y1"][i], c["y2"][i], median, settings)
+                for k, part in enumerate(parts):
+                    ys, a, b = mask_runs(part)
+                    ys, a, b = ys + np.int32(y0), a + np.int32(x0), b + np.int32(x0)
+                    n = len(ys)
+                    if n:
+                        out.append(pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(n, c["file_id"][i], dtype=np.int64)),
+                             pa.array(np.full(n, h, dtype=np.int32)), pa.array(np.full(n, w, dtype=np.int32)),
+                             pa.array(ys), pa.array(a), pa.array(b), pa.array(np.full(n, k, dtype=np.int32))],
+                            names=EDGES_SCHEMA.fieldNames()))
             if out:
                 yield pa.Table.from_batches(out).combine_chunks().to_batches()[0]
     return run
 
 
-def extract_edges(files: DataFrame, verdicts: DataFrame, median: int = 3, contrast_mode: str = "range",
-                  low: float = 50, high: float = 255) -> DataFrame:
-    """Edge runs of each flag 1 photo after masking it to its shelf.
+def edges_by_setting(files: DataFrame, verdicts: DataFrame, settings: Sequence[EdgeSetting],
+                     median: int = 3) -> DataFrame:
+    """Edge runs of each flag 1 photo after masking it to its shelf, for every setting.
 
-    Masking, grey conversion, median, contrast filter and Canny are fused in one
-    narrow Arrow job per photo; only the edge runs leave the task.
+    ``setting`` is the place in ``settings``. Masking, grey conversion, median, contrast
+    filter and Canny are fused in one narrow Arrow job, so each photo is read and
+    decoded once for all settings; only the edge runs leave the task.
     """
     joined = attach_regions(files, usable_regions(verdicts))
-    return joined.mapInArrow(_edges_fn(median, contrast_mode, low, high), RUNS_SCHEMA)
+    return joined.mapInArrow(_edges_fn(median, settings), EDGES_SCHEMA)
+
+
+def extract_edges(files: DataFrame, verdicts: DataFrame, median: int = 3, contrast_mode: str = "range",
+                  low: float = 50, high: float = 255) -> DataFrame:
+    """Edge runs of each flag 1 photo after masking it to its shelf (see ``edges_by_setting``)."""
+    return edges_by_setting(files, verdicts, [EdgeSetting(contrast_mode, low, high)], median).drop("setting")
 
 
 def product_borders(files: DataFrame, verdicts: DataFrame, **edge_args) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators import annotate as annotate_op
 from shelfscope.operators import contours, masks, qr, shelves, vacancy
-from shelfscope.plans import audit
+from shelfscope.plans import audit, audit_table
 from shelfscope.session import materialize, output_dir, ship_package
 from shelfscope.sources import photos as photo_source
 from shelfscope.sources import tables
@@ -42,6 +42,7 @@ def validate_photo_files(spark: SparkSession, base: str) -> DataFrame:
     checks = photo_source.validate_photo_files(tables.photo_files(spark, base))
     out = output_dir(spark, "photo_file_checks", base)
     if out:
+        checks = materialize(checks)
         photo_source.write_file_checks(checks, out)
     return checks
 
@@ -179,8 +180,8 @@ def annotate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def audit_photos(spark: SparkSession, base: str) -> DataFrame:
-    """The full audit of every stored photo."""
-    return audit.audit_photos(spark, base)
+    """The full audit of every stored photo, kept in the shared audit table."""
+    return audit_table.photo_audits(spark, base)
 
 
 def audit_image_folder(spark: SparkSession, folder: str, id_pattern: str | None = None,
@@ -209,17 +210,16 @@ def audit_sideways_photos(spark: SparkSession, base: str) -> DataFrame:
 
 def write_report(spark: SparkSession, base: str) -> DataFrame:
     """Report rows of the audit, also written to the job's output folder."""
-    audits = audit.audit_photos(spark, base)
+    audits = audit_table.photo_audits(spark, base)
     out = output_dir(spark, "audit_report", base)
     if out:
-        audits = materialize(audits)
         return audit.write_report(audits, out)
     return audit.report_rows(audits)
 
 
 def implausible_vacancy(spark: SparkSession, base: str) -> DataFrame:
     """Usable photos whose vacancy score is NULL or outside 0 to 1."""
-    audits = audit.audit_photos(spark, base)
+    audits = audit_table.photo_audits(spark, base)
     rate = F.col("vacancy_rate")
     return (audits.filter((F.col("flag") == 1) & (rate.isNull() | (rate < 0) | (rate > 1)))
             .select("file_id", "total_area", "stocked_area", "vacancy_rate"))

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import itertools
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators import causes, contours, masks, qr, shelves, vacancy
-from shelfscope.plans import audit
+from shelfscope.plans import audit, audit_table
 from shelfscope.session import materialize
 from shelfscope.sources import tables
 from shelfscope.sources.photos import pick_files
@@ -28,7 +27,10 @@ def _estimates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _audit_reviewed(spark: SparkSession, base: str, reviews: DataFrame) -> DataFrame:
-    """The audit of the photos that ``reviews`` name; no other photo is decoded."""
+    """The audit of the photos that ``reviews`` name, from the shared table if it is complete; no other photo is decoded."""
+    stored = audit_table.photo_audits(spark, base, only_if_complete=True)
+    if stored is not None:
+        return stored.join(reviews.select("file_id").distinct(), "file_id", "left_semi")
     return audit.audit_files(pick_files(tables.photo_files(spark, base), reviews))
 
 
@@ -122,9 +124,9 @@ def edge_settings_search(spark: SparkSession, base: str, contrast=EDGE_CONTRAST,
                          high=EDGE_HIGH) -> DataFrame:
     """Error of the vacancy against reviewers' estimates for every setting of the edge step.
 
-    The shelf search runs once, over the photos with estimates. Each setting
-    then finds edges in the usable ones; every photo and setting becomes a case
-    with an id of its own, so that one run of the product search serves all.
+    The shelf search runs once, over the photos with estimates. One more pass
+    over the usable ones finds their edges for all settings; every photo and setting becomes a
+    case with an id of its own, so that one run of the product search serves all.
     """
     settings = list(itertools.product(contrast, low, high))
     listed = spark.createDataFrame([(k, *s) for k, s in enumerate(settings)],
@@ -132,12 +134,9 @@ def edge_settings_search(spark: SparkSession, base: str, contrast=EDGE_CONTRAST,
     revs = _estimates(spark, base).select("file_id", "vacancy_pct")
     files = pick_files(tables.photo_files(spark, base), revs)
     usable = materialize(audit.verdicts_of(audit.shelf_search(files)).where("flag = 1 AND x1 != x2 AND y1 != y2"))
-    files = materialize(pick_files(files, usable))
     cases = materialize(usable.withColumn("setting", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))))
                         .withColumn("case", F.monotonically_increasing_id()))
-    edges = reduce(DataFrame.unionByName, [
-        vacancy.extract_edges(files, usable, contrast_mode=c, low=a, high=b).withColumn("setting", F.lit(k))
-        for k, (c, a, b) in enumerate(settings)])
+    edges = vacancy.edges_by_setting(files, usable, [vacancy.EdgeSetting(*s) for s in settings])
     edges = materialize(masks.by_photo(
         edges.join(cases.select("file_id", "setting", "case"), ["file_id", "setting"])
         .drop("file_id", "setting").withColumnRenamed("case", "file_id").select(*masks.RUN_COLUMNS)))
@@ -188,7 +187,7 @@ def sample_for_review(spark: SparkSession, base: str, fraction: float = 0.05, se
     bucket where the k-th key falls needs an ordering, and that bucket holds
     about m / ``buckets`` rows; whole buckets below it are taken outright.
     """
-    audits = materialize(audit.audit_photos(spark, base).select("file_id", "flag", "readable")
+    audits = materialize(audit_table.photo_audits(spark, base).select("file_id", "flag", "readable")
                          .withColumn("_key", F.rand(seed)))
     audits = audits.withColumn("_bucket", F.least(F.floor(F.col("_key") * buckets).cast("int"),
                                                    F.lit(buckets - 1)))

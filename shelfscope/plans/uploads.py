@@ -4,8 +4,8 @@ Shared rules:
 
 - Resent upload records are identical, so ``dropDuplicates(["upload_id"])``
   folds them; it aggregates map-side before its shuffle.
-- Every file is audited once (``audit_files``) and the small audit rows are
-  joined to uploads on file_id; pixel bytes never meet the upload table.
+- Every file is audited once for all jobs (``audit_table``) and the small audit
+  rows are joined to uploads on file_id; pixel bytes never meet the upload table.
 - One shelf holds about a tenth of all uploads (assume up to a third). Per-shelf
   work is either a partial aggregation (``max_by``, ``count``, sketches), which
   combines map-side, or a window over pre-aggregated rows. Joins on shelf_id
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators import sequences
-from shelfscope.plans import audit
+from shelfscope.plans import audit, audit_table
 from shelfscope.session import materialize, output_dir, path_exists
 from shelfscope.sources import tables
 
@@ -111,28 +111,25 @@ UPLOAD_AUDIT_COLUMNS = ["upload_id", "shelf_id", "shop_id", "file_id", "uploaded
                         "total_area", "stocked_area", "vacancy_rate"]
 
 
-def audit_upload_rows(ups: DataFrame, files: DataFrame | None, audits: DataFrame | None = None):
+def audit_upload_rows(ups: DataFrame, audits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Audit rows for distinct uploads and the quarantined uploads with reasons.
 
-    ``ups`` are upload rows (copies allowed); ``files`` a photo_files-shaped
-    table, unused when ``audits`` (precomputed ``audit_files`` rows) is given.
+    ``ups`` are upload rows (copies allowed); ``audits`` has a row per stored photo.
     """
     ups = ups.dropDuplicates(["upload_id"])
-    if audits is None:
-        audits = audit.audit_files(files)
     joined = ups.join(audits, "file_id", "left")
     good = joined.filter(F.col("flag").isNotNull()).select(
         "upload_id", "shelf_id", "shop_id", "file_id", "uploaded_at", "received_at",
         utc_date("received_at").alias("upload_day"), *audit.AUDIT_COLUMNS[1:])
     quarantine = joined.filter(F.col("flag").isNull()).select(
-        "upload_id", "file_id", "received_at",
+        "upload_id", "file_id", "received_at", utc_date("received_at").alias("upload_day"),
         F.when(F.col("file_id").isNull(), "no_file").otherwise("unknown_file").alias("reason"))
     return good.select(*UPLOAD_AUDIT_COLUMNS), quarantine
 
 
 def audited_uploads(spark: SparkSession, base: str) -> DataFrame:
     """One audit row per distinct upload whose file exists."""
-    good, _ = audit_upload_rows(tables.uploads(spark, base), tables.photo_files(spark, base))
+    good, _ = audit_upload_rows(tables.uploads(spark, base), audit_table.photo_audits(spark, base))
     return good
 
 
@@ -159,14 +156,37 @@ def upsert_partitioned(new: DataFrame, path: str, key: str, partition: str) -> N
      .partitionBy(partition).parquet(path))
 
 
+def append_new(rows: DataFrame, path: str, key: str, partition: str) -> None:
+    """Append to the Parquet table at ``path`` the rows whose ``key`` it doesn't hold yet.
+
+    For tables whose rows never change. Only partitions that ``rows`` touch are
+    read, and none is rewritten. A slice loaded again adds what is missing, so a
+    load that died half-way can be repeated.
+    """
+    rows = materialize(rows)
+    if path_exists(rows.sparkSession, path):
+        # One entry per calendar day touched.
+        days = [r[0] for r in rows.select(partition).where(F.col(partition).isNotNull()).distinct().collect()]
+        held = rows.sparkSession.read.schema(rows.schema).parquet(path).where(
+            F.col(partition).isin(days) | F.col(partition).isNull())
+        rows = rows.join(held.select(key), key, "left_anti").select(*rows.columns)
+    if not rows.isEmpty():
+        rows.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)
+
+
+def upload_audit_folder(spark: SparkSession, base: str) -> str | None:
+    """Folder of the upload audit table (``audits``) and its ``quarantine``, which batch jobs and the stream share."""
+    return output_dir(spark, f"upload_audits/v{audit_table.RESULTS_VERSION}", base)
+
+
 def audit_uploads(spark: SparkSession, base: str) -> DataFrame:
     """Audit every distinct upload; upsert the audit table and write the quarantine."""
-    good, quarantine = audit_upload_rows(tables.uploads(spark, base), tables.photo_files(spark, base))
-    out = output_dir(spark, "upload_audits", base)
+    good, quarantine = audit_upload_rows(tables.uploads(spark, base), audit_table.photo_audits(spark, base))
+    out = upload_audit_folder(spark, base)
     if out:
         good = materialize(good)
         upsert_partitioned(good, f"{out}/audits", "upload_id", "upload_day")
-        quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+        quarantine.write.mode("overwrite").partitionBy("upload_day").parquet(f"{out}/quarantine")
     return good
 
 

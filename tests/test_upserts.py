@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.plans import uploads
+from shelfscope.plans import audit, uploads
 from shelfscope.sources import tables
 
 
@@ -29,7 +29,7 @@ def test_registry_upsert_out_of_order(spark, sf01):
 
 
 def test_audit_and_status_upserts(spark, sf001):
-    good, quarantine = uploads.audit_upload_rows(tables.uploads(spark, sf001), tables.photo_files(spark, sf001))
+    good, quarantine = uploads.audit_upload_rows(tables.uploads(spark, sf001), audit.audit_photos(spark, sf001))
     rows = good.collect()
     assert len({r.upload_id for r in rows}) == len(rows)
     cut = median_time(good, "received_at")
