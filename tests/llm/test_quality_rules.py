@@ -9,6 +9,7 @@ import re
 from pyspark.sql import functions as F
 
 from shelfscope.llm import quality_rules as qr
+from shelfscope.llm.common import fold
 
 
 def plain_counts(text):
@@ -54,6 +55,15 @@ def test_learns_a_planted_rule(spark):
     assert qr.learn_rules(examples.where("NOT bad"), ["a", "b"]) == []
 
 
+def test_rules_hold_on_documents_they_were_not_learned_from(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    rated = labels.join(docs, "doc_id", "left_semi").withColumn("unseen", fold(F.col("doc_id"), 4) == 0)
+    judged = qr.judge(qr.text_counts(docs), rated.where("NOT unseen")).join(rated.where("unseen"), "doc_id")
+    shares = {r.quality: r.kept for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert shares[0] < 0.15 and shares[1] > 0.97
+
+
 def test_keeps_good_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     got = qr.document_quality_rules(spark, folder)
