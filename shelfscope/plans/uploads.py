@@ -471,16 +471,13 @@ def upload_latency(spark: SparkSession, base: str) -> DataFrame:
 
 def weekly_shelf_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Per shop and week, the share of its active shelves with a usable photo that week."""
-    bounds = tables.uploads(spark, base).agg(F.min("received_at").alias("lo"),
-                                             F.max("received_at").alias("hi")).first()
+    bounds = tables.uploads(spark, base).agg(week_start(utc_date(F.min("received_at"))).alias("first"),
+                                             week_start(utc_date(F.max("received_at"))).alias("last"))
     active = active_shelves(spark, base).select("shelf_id", "shop_id")
     shops = active.groupBy("shop_id").agg(F.count(F.lit(1)).alias("n_active"))
-    if bounds["lo"] is None:
-        return shops.select("shop_id", F.lit(None).cast("date").alias("week_start"), "n_active",
-                            F.lit(0).cast("long").alias("n_covered"), F.lit(0.0).alias("coverage")).limit(0)
-    first = week_start(utc_date(F.lit(bounds["lo"])))
-    last = week_start(utc_date(F.lit(bounds["hi"])))
-    grid = shops.withColumn("week_start", F.explode(F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))))
+    # One row with the first and the last week; without uploads they are NULL and give no weeks.
+    grid = shops.join(F.broadcast(bounds)).select(
+        "shop_id", "n_active", F.explode(F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
     covered = (usable_shelf_audits(audited_uploads(spark, base))
                .select("shelf_id", week_start(F.col("upload_day")).alias("week_start")).distinct())
     covered = join_dimension(covered, active, "shelf_id")

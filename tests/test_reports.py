@@ -100,7 +100,9 @@ def test_stale_and_coverage(spark, odd, audited, registry):
     assert got == set(active) - recent
     cov = uploads.weekly_shelf_coverage(spark, odd).collect()
     n_active = collections.Counter(r.shop_id for r in active.values())
-    weeks = {r.week_start for r in cov}
+    days = [r.received_at.date() for r in tables.uploads(spark, odd).collect()]
+    weeks = {monday(min(days)) + dt.timedelta(weeks=k) for k in range((monday(max(days)) - monday(min(days))).days // 7 + 1)}
+    assert {r.week_start for r in cov} == weeks
     assert len(cov) == len(n_active) * len(weeks)
     covered = collections.defaultdict(set)
     for r in audited:
