@@ -8,7 +8,8 @@ beginnings of words, so inflected forms and compounds are found too. Hits inside
 of the text, give the score.
 
 The lexicon is learned: a term's weight is how much more often toxic documents
-hold it than clean ones, on a log scale.
+hold it than clean ones, on a log scale. So are exceptions: a term with its
+neighbour is harmless if clean documents hold the two far more often.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import functools
 import unicodedata
 from bisect import bisect_right
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -31,12 +33,13 @@ from shelfscope.llm.common import code_points, fold, labelled_sample, logistic,
 # Letters and digits that are drawn like, or used for, the Latin letters below them.
 LOOKS_LIKE = str.maketrans("0134578@$аеорсухіѕјкмтнвαοεικνρτυχ",
                            "oieastbasaeopcyxisjkmthbaoeikvptux")
-# Harmless phrases that hold a term.
+# Harmless phrases that hold a term, besides those that are learned.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "class clown", "pathetic fallacy", "idiot proof", "scum of the pond")
 # Labelled documents learned from at most, and terms kept at most.
 SAMPLE_DOCS = 12_000
 MOST_TERMS = 20_000
-TERM_CHARS = range(4, 13)
+WORD_CHARS = 3                       # of the shortest word learned
+TERM_CHARS = range(4, 13)            # of the beginnings learned; shorter ones fit too many words
 SPACE = 32
 
 
@@ -63,7 +66,7 @@ def folded(text: str | None) -> str:
 
 def terms(text: str) -> set[str]:
     """Beginnings of the words of a folded text, and whole words with a space at their end."""
-    words = {w for w in text.split() if len(w) >= TERM_CHARS[0]}
+    words = {w for w in text.split() if len(w) >= WORD_CHARS}
     return {w[:n] for w in words for n in TERM_CHARS if n <= len(w)} | {f"{w} " for w in words}
 
 
@@ -114,13 +117,21 @@ def learn_weights(sample: DataFrame, min_docs: int = 3, min_weight: float = 2.0,
     toxic documents, however many there are in all, so rare words are learned
     too; if a shorter beginning is as telling, it replaces the longer ones.
     """
+    rows = (telling(sample, terms).where((F.col("toxic") >= min_docs) & (F.col("weight") >= min_weight))
+            .orderBy(F.desc("weight"), "term").limit(most_terms).collect())
+    found = {r.term: r.weight for r in rows}
+    return {t: w for t, w in found.items() if not any(found.get(t[:n], -1.0) >= w for n in range(1, len(t)))}
+
+
+def telling(sample: DataFrame, parts: Callable[[str], set[str]]) -> DataFrame:
+    """``(term, clean, toxic, weight)``: documents of each label that hold the ``parts`` of a folded text, and the log of their ratio."""
     distinct = sample.select("text", "label").distinct()
 
     def count(batches):
         for batch in batches:
             found = {0: Counter(), 1: Counter()}
             for text, label in zip(*(c.to_pylist() for c in batch.columns)):
-                found[1 if label else 0].update(terms(folded(text)))
+                found[1 if label else 0].update(parts(folded(text)))
             names = list(found[0] | found[1])
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([found[k][t] for t in names], pa.int64()) for k in (0, 1))],
                                              names=["term", "clean", "toxic"])
@@ -128,17 +139,33 @@ def learn_weights(sample: DataFrame, min_docs: int = 3, min_weight: float = 2.0,
     n = {r.label: r["count"] for r in distinct.groupBy("label").count().collect()}
     clean, toxic = n.get(0, 0), n.get(1, 0)
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
-    rows = (distinct.mapInArrow(count, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-            .where(F.col("toxic") >= min_docs).withColumn("weight", weight).where(F.col("weight") >= min_weight)
-            .orderBy(F.desc("weight"), "term").limit(most_terms).collect())
-    found = {r.term: r.weight for r in rows}
-    return {t: w for t, w in found.items() if not any(found.get(t[:n], -1.0) >= w for n in range(1, len(t)))}
+    return (distinct.mapInArrow(count, "term string, clean long, toxic long").groupBy("term")
+            .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).withColumn("weight", weight))
+
+
+def learn_exceptions(sample: DataFrame, weights: dict[str, float], min_docs: int = 3, max_weight: float = -1.0) -> list[str]:
+    """Pairs of words with a term in one of them that clean documents of ``(doc_id, text, label)`` prefer."""
+    lexicon = tuple(sorted(weights.items()))
+
+    def phrases(text: str) -> set[str]:
+        machine, found = automaton(lexicon, ()), set()
+        # The space before each word that begins with a term.
+        for start in {end - size for end, (size, _) in (machine.iter(text) if len(machine) else ())}:
+            before, after = text.rfind(" ", 0, start), text.find(" ", start + 1)
+            later = text.find(" ", after + 1)
+            found |= {text[before + 1:after]} if before >= 0 else set()
+            found |= {text[start + 1:later]} if later >= 0 else set()
+        return found
+
+    return sorted(telling(sample, phrases).where((F.col("clean") >= min_docs) & (F.col("weight") <= max_weight)).toPandas().term)
 
 
 def learn(docs: DataFrame, labels: DataFrame, allowed: Column, exceptions: tuple[str, ...] = EXCEPTIONS, sample_docs: int = SAMPLE_DOCS) -> Lexicon:
     """Learn the lexicon and its score from ``labels.toxic`` (0 or 1) of documents that ``allowed`` admits."""
     sample = labelled_sample(docs, labels, "toxic", allowed, sample_docs)
-    lexicon = Lexicon(tuple(sorted(learn_weights(sample).items())), exceptions)
+    weights = learn_weights(sample)
+    exceptions = (*exceptions, *learn_exceptions(sample, weights))
+    lexicon = Lexicon(tuple(sorted(weights.items())), exceptions)
 
     def sizes(batches):
         for batch in batches:

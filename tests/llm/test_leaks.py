@@ -7,6 +7,7 @@ import random
 import numpy as np
 
 from shelfscope.llm import leaks
+from shelfscope.llm.common import small_side
 
 
 def plain_tiles(item, doc, min_match):
@@ -41,7 +42,7 @@ def words(rng, n):
     return [f"w{rng.randint(0, 10 ** 6)}" for _ in range(n)]
 
 
-def test_finds_copies_and_reordered_passages(spark):
+def test_finds_copies_and_reordered_passages(spark, monkeypatch):
     rng = random.Random(4)
     items = [words(rng, 40) for _ in range(30)]
     for item in items[1:]:
@@ -55,10 +56,19 @@ def test_finds_copies_and_reordered_passages(spark):
     docs = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, leaks string")
     table = spark.createDataFrame([*((i, " ".join(t)) for i, t in enumerate(items)), (None, "a b c d e f"), (90, None), (91, "w1 w2"), (92, "")],
                                   "item_id long, text string")
-    for block_words in (10 ** 6, 100):              # the same whether the items fit one block or many
-        got = leaks.find_leaks(docs, table, block_words=block_words).collect()
+    for most in (200_000, 0):                       # the same whether the items' runs are few enough to be broadcast or not
+        monkeypatch.setattr(leaks, "small_side", lambda rows: small_side(rows, most))
+        got = leaks.find_leaks(docs, table).collect()
         assert sorted((r.doc_id, r.item_id, r.coverage) for r in got) == [(1, 3, 1.0), (1, 3, 1.0), (2, 4, 1.0), (7, 7, 1.0)]
     assert [t.words for r in got if r.doc_id == 2 for t in r.tiles] == [20, 20]
     assert leaks.find_leaks(docs.limit(0), table).count() == 0
     assert leaks.find_leaks(docs, table.limit(0)).count() == 0
     assert leaks.mark_leaks(docs, table).count() == docs.count()
+
+
+def test_short_items_and_unspaced_scripts(spark):
+    items = [(1, "what is it"), (2, "is it"), (3, "猫はどこで寝ていますか"), (4, "犬と猫")]
+    docs = [(1, "Tell me: what IS it?"), (2, "what it is"), (3, "問題。猫はどこで寝ていますか。答え"), (4, "犬は寝ています"), (5, "私の犬と猫")]
+    got = leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(1, 1), (3, 3), (5, 4)]
+    assert len(leaks.hash_words("ab 猫と犬c d")) == 6

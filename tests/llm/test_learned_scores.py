@@ -52,6 +52,15 @@ def test_documents_with_common_words_all_count(spark):
     assert not learned("copied") and not learned("commona")
 
 
+def test_short_words_and_exceptions_are_learned(spark):
+    # Made-up labelled texts: "zud" is an insult, but "zud lake" is a place.
+    rows = [(i, f"plain words {i} you zud of number {i}", 1) for i in range(40)]
+    rows += [(i, f"plain words {i} by the zud lake {i}", 0) for i in range(40, 60)] + [(i, f"plain words {i} of number {i}", 0) for i in range(60, 600)]
+    sample = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    weights = toxicity.learn_weights(sample)
+    assert "zud " in weights and toxicity.learn_exceptions(sample, weights) == ["the zud", "zud lake"]
+
+
 def test_exceptions_and_length():
     lexicon = toxicity.Lexicon((("trash", 3.0), ("idiot", 4.0)))
     clean, toxic, disguised = (toxicity.measure(t, lexicon) for t in ("the trash can is full", "you idiots are trash", "you 1d1ots are tr4sh"))
