@@ -2,8 +2,8 @@
 
 Only photos with flag 1 get this work. Their shelf rectangles are brought to
 the pixels rather than the pixels to the rectangles: the rectangle table is
-broadcast when its row count is below a checked bound; above it the photos
-are shuffled once by their id to meet their rectangles.
+broadcast when its row count is below a checked bound, which the audit table's runs
+never exceed; above it the photos are shuffled once by their id to meet their rectangles.
 """
 
 from __future__ import annotations
