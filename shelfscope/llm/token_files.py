@@ -13,11 +13,14 @@ document its number in the file.
 
 from __future__ import annotations
 
+import base64
+import functools
 import uuid
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +28,17 @@ from shelfscope.llm.common import small_side
 from shelfscope.llm.files import BLOCK_BYTES, create_file, file_blocks, open_file
 from shelfscope.session import materialize, ship_package
 
+# How the text is cut before byte pairs are merged: contractions, words, numbers, signs and spaces.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+@functools.cache
+def byte_pairs(path: str) -> tiktoken.Encoding:
+    """The byte-pair encoding whose merges a vocabulary file lists, one base64 token and its rank per line."""
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
 
 def separators(blocks: DataFrame, separator: int, width: int, block_bytes: int) -> DataFrame:
     """``(path, block, place, previous, end)``: each separator's offset in tokens and that of the one before it in its block."""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import base64
+
 import numpy as np
 import pytest
 
-from shelfscope.llm.token_files import count_tokens, count_written, write_token_files
+from shelfscope.llm.token_files import byte_pairs, count_tokens, count_written, write_token_files
 
 
 @pytest.mark.parametrize("width,block_bytes", [(2, 7), (2, 64), (4, 40), (4, 1 << 20)])
@@ -46,3 +48,11 @@ def test_written_documents_get_their_own_counts(spark, tmp_path):
     (tmp_path / "ids" / written.first().file).write_bytes(b"")
     with pytest.raises(Exception, match="a document is missing"):
         count().collect()
+
+
+def test_byte_pairs_follow_a_vocabulary_file(tmp_path):
+    # A made-up vocabulary: all bytes, and two merges.
+    tokens = [bytes([b]) for b in range(256)] + [b"ab", b"abab"]
+    path = tmp_path / "tiny.tiktoken"
+    path.write_bytes(b"".join(base64.b64encode(t) + b" %d\n" % k for k, t in enumerate(tokens)))
+    assert byte_pairs(str(path)).encode_ordinary("ababa b") == [257, 97, 32, 98]
