@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfscope.functions.blobs import border_areas, product_blobs
 from shelfscope.functions.pixels import as_bgr, contrast, grey, mask_runs, median3, strong_edges, thin_edges
 from shelfscope.operators.contours import contour_area, extract_contours
 from shelfscope.operators.masks import RUNS_SCHEMA, by_photo, product_mask
@@ -32,7 +33,15 @@ MASKED_SCHEMA = T.StructType([
     T.StructField("data", T.BinaryType()),
 ])
 
-EDGES_SCHEMA = T.StructType([*RUNS_SCHEMA, T.StructField("setting", T.IntegerType())])
+PRODUCTS_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("setting", T.LongType()),
+    T.StructField("edge_pixels", T.LongType()),
+    T.StructField("n_products", T.LongType()),
+    T.StructField("n_holes", T.LongType()),
+    T.StructField("product_area", T.DoubleType()),
+    T.StructField("hole_area", T.DoubleType()),
+])
 
 
 def usable_regions(verdicts: DataFrame) -> DataFrame:
@@ -140,76 +149,89 @@ def edge_mask(bgr, x1, x2, y1, y2, median: int = 3, mode: str = "range",
     return out
 
 
-def _edges_fn(median, settings):
+def _each_photo_edges(batches, median, settings):
+    """Per photo: its id and frame size, and the edges of its shelf as ``shelf_edges`` gives them."""
+    for batch in batches:
+        c = batch.to_pydict()
+        for i in range(len(batch)):
+            h, w = c["height"][i], c["width"][i]
+            bgr = as_bgr(c["data"][i], h, w, c["n_channels"][i])
+            if bgr is not None:
+                found = shelf_edges(bgr, c["x1"][i], c["x2"][i], c["y1"][i], c["y2"][i], median, settings)
+                yield c["file_id"][i], h, w, *found
+
+
+def _edge_runs(median, edge):
     def run(batches):
-        for batch in batches:
-            c = batch.to_pydict()
-            out = []
-            for i in range(len(batch)):
-                h, w = c["height"][i], c["width"][i]
-                bgr = as_bgr(c["data"][i], h, w, c["n_channels"][i])
-                if bgr is None:
-                    continue
-                parts, y0, x0 = shelf_edges(bgr, c["x1"][i], c["x2"][i], c["y1"][i], c["y2"][i], median, settings)
-                for k, part in enumerate(parts):
-                    ys, a, b = mask_runs(part)
-                    ys, a, b = ys + np.int32(y0), a + np.int32(x0), b + np.int32(x0)
-                    n = len(ys)
-                    if n:
-                        out.append(pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(n, c["file_id"][i], dtype=np.int64)),
-                             pa.array(np.full(n, h, dtype=np.int32)), pa.array(np.full(n, w, dtype=np.int32)),
-                             pa.array(ys), pa.array(a), pa.array(b), pa.array(np.full(n, k, dtype=np.int32))],
-                            names=EDGES_SCHEMA.fieldNames()))
-            if out:
-                yield pa.Table.from_batches(out).combine_chunks().to_batches()[0]
+        for fid, h, w, (part,), y0, x0 in _each_photo_edges(batches, median, [edge]):
+            ys, a, b = mask_runs(part)
+            n = len(ys)
+            if n:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(n, fid, dtype=np.int64)),
+                     pa.array(np.full(n, h, dtype=np.int32)), pa.array(np.full(n, w, dtype=np.int32)),
+                     pa.array(ys + np.int32(y0)), pa.array(a + np.int32(x0)), pa.array(b + np.int32(x0))],
+                    names=RUNS_SCHEMA.fieldNames())
     return run
 
 
-def edges_by_setting(files: DataFrame, verdicts: DataFrame, settings: Sequence[EdgeSetting],
-                     median: int = 3) -> DataFrame:
-    """Edge runs of each flag 1 photo after masking it to its shelf, for every setting.
+def extract_edges(files: DataFrame, verdicts: DataFrame, median: int = 3, edge: EdgeSetting = EdgeSetting()) -> DataFrame:
+    """Edge runs of each flag 1 photo after masking it to its shelf.
 
-    ``setting`` is the place in ``settings``. Masking, grey conversion, median, contrast
-    filter and Canny are fused in one narrow Arrow job, so each photo is read and
-    decoded once for all settings; only the edge runs leave the task.
+    Masking, grey conversion, median, contrast filter and Canny are fused in one
+    narrow Arrow job; only the edge runs leave the task.
     """
     joined = attach_regions(files, usable_regions(verdicts))
-    return joined.mapInArrow(_edges_fn(median, settings), EDGES_SCHEMA)
+    return joined.mapInArrow(_edge_runs(median, edge), RUNS_SCHEMA)
 
 
-def extract_edges(files: DataFrame, verdicts: DataFrame, median: int = 3, contrast_mode: str = "range",
-                  low: float = 50, high: float = 255) -> DataFrame:
-    """Edge runs of each flag 1 photo after masking it to its shelf (see ``edges_by_setting``)."""
-    return edges_by_setting(files, verdicts, [EdgeSetting(contrast_mode, low, high)], median).drop("setting")
+def product_borders(files: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Borders (with areas) of the product blobs of every flag 1 photo."""
+    return contour_area(extract_contours(product_mask(by_photo(extract_edges(files, verdicts)))))
 
 
-def product_borders(files: DataFrame, verdicts: DataFrame, **edge_args) -> DataFrame:
-    """Borders (with areas) of the product blobs of every flag 1 photo."""
-    edges = by_photo(extract_edges(files, verdicts, **edge_args))
-    return contour_area(extract_contours(product_mask(edges)))
+def _measure(median, settings):
+    def run(batches):
+        rows = [(fid, k, int(part.sum()), *border_areas(product_blobs(part, y0, x0, h, w)))
+                for fid, h, w, parts, y0, x0 in _each_photo_edges(batches, median, settings)
+                for k, part in enumerate(parts)]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=PRODUCTS_SCHEMA.fieldNames())
+    return run
 
 
-def stocked_from_borders(verdicts: DataFrame, borders: DataFrame, fill: float = FILL,
-                         holes: str = "add") -> DataFrame:
-    """``fill`` times the summed border areas per flag 1 photo; 0 without borders.
+def measure_products(files: DataFrame, verdicts: DataFrame, settings: Sequence[EdgeSetting] = (EdgeSetting(),),
+                     median: int = 3) -> DataFrame:
+    """Counts and areas of the product blobs of each flag 1 photo, for every edge setting.
 
-    ``holes="add"`` counts hole borders as stock like outer ones; ``"subtract"``
-    takes them away.
+    ``setting`` is the place in ``settings``; ``product_area`` and ``hole_area`` sum what the
+    outer and the hole borders enclose (``verdicts`` should be materialized). Each photo is
+    decoded once for all settings, and its few numbers are all that leaves the task.
+    """
+    joined = attach_regions(files, usable_regions(verdicts))
+    return joined.mapInArrow(_measure(median, settings), PRODUCTS_SCHEMA)
+
+
+def shelf_size() -> Column:
+    return (F.col("y2") - F.col("y1")).cast("long") * (F.col("x2") - F.col("x1")).cast("long")
+
+
+def stock(fill: float = FILL, holes: str = "add") -> Column:
+    """``fill`` times the area inside all product borders.
+
+    ``holes="add"`` counts hole borders as stock like outer ones; ``"subtract"`` takes them away.
     """
     if holes not in ("add", "subtract"):
         raise ValueError("holes must be 'add' or 'subtract'")
-    signed = F.when(F.col("is_hole") & F.lit(holes == "subtract"), -F.col("area")).otherwise(F.col("area"))
-    sums = borders.groupBy("file_id").agg(F.sum(signed).alias("_sum"))
-    usable = verdicts.filter(F.col("flag") == 1).select("file_id")
-    return usable.join(sums, "file_id", "left").select(
-        "file_id", (F.lit(float(fill)) * F.coalesce(F.col("_sum"), F.lit(0.0))).alias("stocked_area"))
+    inside = F.col("product_area") + F.col("hole_area") * (1 if holes == "add" else -1)
+    return F.lit(float(fill)) * inside
 
 
-def stocked_area(files: DataFrame, verdicts: DataFrame, fill: float = FILL, holes: str = "add",
-                 **edge_args) -> DataFrame:
-    """Stocked area of each flag 1 photo (``verdicts`` should be materialized)."""
-    return stocked_from_borders(verdicts, product_borders(files, verdicts, **edge_args), fill, holes)
+def stocked_area(verdicts: DataFrame, products: DataFrame, fill: float = FILL, holes: str = "add") -> DataFrame:
+    """Stocked area of each flag 1 photo (see ``stock``); 0 without products."""
+    usable = verdicts.filter(F.col("flag") == 1).select("file_id")
+    return usable.join(products, "file_id", "left").select(
+        "file_id", F.coalesce(stock(fill, holes), F.lit(0.0)).alias("stocked_area"))
 
 
 def vacancy_rate(verdicts: DataFrame, stocked: DataFrame) -> DataFrame:
@@ -219,7 +241,7 @@ def vacancy_rate(verdicts: DataFrame, stocked: DataFrame) -> DataFrame:
     NULL when total is 0. The rate is a heuristic score and is not clamped.
     """
     usable = F.col("flag") == 1
-    total = F.when(usable, (F.col("y2") - F.col("y1")).cast("long") * (F.col("x2") - F.col("x1")).cast("long"))
+    total = F.when(usable, shelf_size())
     joined = verdicts.join(stocked, "file_id", "left")
     stock = F.when(usable, F.coalesce(F.col("stocked_area"), F.lit(0.0)))
     out = joined.select(*[c for c in verdicts.columns], total.alias("total_area"), stock.alias("stocked_area"))
@@ -228,12 +250,9 @@ def vacancy_rate(verdicts: DataFrame, stocked: DataFrame) -> DataFrame:
         F.when(usable, F.lit(1.0) - F.try_divide(F.col("stocked_area"), F.col("total_area").cast("double"))))
 
 
-def count_products(verdicts: DataFrame, borders: DataFrame) -> DataFrame:
+def count_products(verdicts: DataFrame, products: DataFrame) -> DataFrame:
     """Product blobs (outer borders) and their holes per flag 1 photo."""
-    counts = borders.groupBy("file_id").agg(
-        F.count(F.when(~F.col("is_hole"), 1)).alias("n_products"),
-        F.count(F.when(F.col("is_hole"), 1)).alias("n_holes"))
     usable = verdicts.filter(F.col("flag") == 1).select("file_id")
-    return usable.join(counts, "file_id", "left").select(
-        "file_id", F.coalesce("n_products", F.lit(0).cast("long")).alias("n_products"),
-        F.coalesce("n_holes", F.lit(0).cast("long")).alias("n_holes"))
+    none = F.lit(0).cast("long")
+    return usable.join(products, "file_id", "left").select(
+        "file_id", F.coalesce("n_products", none).alias("n_products"), F.coalesce("n_holes", none).alias("n_holes"))

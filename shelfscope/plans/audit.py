@@ -10,7 +10,8 @@ Plan:
    that partitioning.
 3. Verdicts (flag and rectangle) are materialized; the flag 1 rectangles are
    joined to the pixels (broadcast when their count is below a bound) for the
-   edge pass, which emits edge runs; product blobs and areas follow as in 2.
+   edge pass, which finds edges, product blobs and their areas photo by photo
+   and emits one row each, so nothing is shuffled after it but these rows.
 4. Measures are left-joined back so every photo_files row has one audit row.
 """
 
@@ -36,7 +37,7 @@ class Thresholds:
     """Parameters of the audit; the defaults are the shelf search's own.
 
     ``median``, ``contrast``, ``edge_low`` and ``edge_high`` set the edge step
-    (see ``vacancy.extract_edges``).
+    (see ``vacancy.EdgeSetting``).
     """
     lo: tuple = ORANGE_LO
     hi: tuple = ORANGE_HI
@@ -97,9 +98,9 @@ def audit_files(files: DataFrame, t: Thresholds = Thresholds(), qr: DataFrame |
     """
     search = shelf_search(files, t, qr)
     verdicts = materialize(verdicts_of(search, t))
-    stocked = vacancy.stocked_area(files, verdicts, t.fill, t.holes, median=t.median,
-                                   contrast_mode=t.contrast, low=t.edge_low, high=t.edge_high)
-    return vacancy.vacancy_rate(verdicts, stocked).select(*AUDIT_COLUMNS)
+    edge = vacancy.EdgeSetting(t.contrast, t.edge_low, t.edge_high)
+    products = vacancy.measure_products(files, verdicts, [edge], t.median)
+    return vacancy.vacancy_rate(verdicts, vacancy.stocked_area(verdicts, products, t.fill, t.holes)).select(*AUDIT_COLUMNS)
 
 
 def audit_photos(spark: SparkSession, base: str, t: Thresholds = Thresholds()) -> DataFrame:

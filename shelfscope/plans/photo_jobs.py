@@ -139,35 +139,35 @@ def extract_edges(spark: SparkSession, base: str) -> DataFrame:
     return vacancy.extract_edges(_files(spark, base), _verdicts(spark, base))
 
 
-def _product_borders(spark: SparkSession, base: str):
+def _products(spark: SparkSession, base: str):
     verdicts = _verdicts(spark, base)
-    return verdicts, vacancy.product_borders(_files(spark, base), verdicts)
+    return verdicts, vacancy.measure_products(_files(spark, base), verdicts)
 
 
 def stocked_area(spark: SparkSession, base: str) -> DataFrame:
     """0.75 times the product border areas of each usable photo."""
-    verdicts, borders = _product_borders(spark, base)
-    return vacancy.stocked_from_borders(verdicts, borders)
+    verdicts, products = _products(spark, base)
+    return vacancy.stocked_area(verdicts, products)
 
 
 def count_products(spark: SparkSession, base: str) -> DataFrame:
     """Product blobs and holes inside each usable shelf."""
-    verdicts, borders = _product_borders(spark, base)
-    return vacancy.count_products(verdicts, borders)
+    verdicts, products = _products(spark, base)
+    return vacancy.count_products(verdicts, products)
 
 
 def vacancy_rate(spark: SparkSession, base: str) -> DataFrame:
     """Shelf area, stocked area and empty share of every photo (NULL unless usable)."""
-    verdicts, borders = _product_borders(spark, base)
-    rates = vacancy.vacancy_rate(verdicts, vacancy.stocked_from_borders(verdicts, borders))
+    verdicts, products = _products(spark, base)
+    rates = vacancy.vacancy_rate(verdicts, vacancy.stocked_area(verdicts, products))
     return rates.select("file_id", "flag", "x1", "x2", "y1", "y2", "total_area", "stocked_area",
                         "vacancy_rate")
 
 
 def stocked_area_net_of_holes(spark: SparkSession, base: str) -> DataFrame:
     """Vacancy of usable photos with hole areas subtracted from stock."""
-    verdicts, borders = _product_borders(spark, base)
-    rates = vacancy.vacancy_rate(verdicts, vacancy.stocked_from_borders(verdicts, borders, holes="subtract"))
+    verdicts, products = _products(spark, base)
+    rates = vacancy.vacancy_rate(verdicts, vacancy.stocked_area(verdicts, products, holes="subtract"))
     return rates.filter(F.col("flag") == 1).select("file_id", "total_area", "stocked_area", "vacancy_rate")
 
 

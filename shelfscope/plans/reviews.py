@@ -125,30 +125,20 @@ def edge_settings_search(spark: SparkSession, base: str, contrast=EDGE_CONTRAST,
     """Error of the vacancy against reviewers' estimates for every setting of the edge step.
 
     The shelf search runs once, over the photos with estimates. One more pass
-    over the usable ones finds their edges for all settings; every photo and setting becomes a
-    case with an id of its own, so that one run of the product search serves all.
+    over the usable ones measures their products for all settings.
     """
     settings = list(itertools.product(contrast, low, high))
     listed = spark.createDataFrame([(k, *s) for k, s in enumerate(settings)],
-                                   "setting int, contrast string, low int, high int")
+                                   "setting long, contrast string, low int, high int")
     revs = _estimates(spark, base).select("file_id", "vacancy_pct")
     files = pick_files(tables.photo_files(spark, base), revs)
     usable = materialize(audit.verdicts_of(audit.shelf_search(files)).where("flag = 1 AND x1 != x2 AND y1 != y2"))
-    cases = materialize(usable.withColumn("setting", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))))
-                        .withColumn("case", F.monotonically_increasing_id()))
-    edges = vacancy.edges_by_setting(files, usable, [vacancy.EdgeSetting(*s) for s in settings])
-    edges = materialize(masks.by_photo(
-        edges.join(cases.select("file_id", "setting", "case"), ["file_id", "setting"])
-        .drop("file_id", "setting").withColumnRenamed("case", "file_id").select(*masks.RUN_COLUMNS)))
-    lit = edges.groupBy("file_id").agg(F.sum(F.col("x_hi") - F.col("x_lo") + 1).alias("lit"))
-    borders = contours.contour_area(contours.extract_contours(masks.product_mask(edges)))
-    by_case = cases.withColumnRenamed("file_id", "photo").withColumnRenamed("case", "file_id")
-    rates = materialize(vacancy.vacancy_rate(by_case, vacancy.stocked_from_borders(by_case, borders))
-                        .join(lit, "file_id", "left").select("photo", "setting", "vacancy_rate", "lit"))
-    pixels = rates.groupBy("setting").agg(F.sum("lit").alias("edge_pixels"))
+    products = vacancy.measure_products(files, usable, [vacancy.EdgeSetting(*s) for s in settings])
+    rates = materialize(products.join(usable, "file_id").select(
+        "file_id", "setting", "edge_pixels", (1 - vacancy.stock() / vacancy.shelf_size()).alias("vacancy_rate")))
+    pixels = rates.groupBy("setting").agg(F.sum("edge_pixels").alias("edge_pixels"))
     gap = F.abs(F.col("vacancy_rate") - F.col("vacancy_pct") / 100)
-    errors = (revs.join(rates, revs["file_id"] == rates["photo"]).groupBy("setting")
-              .agg(F.count(F.lit(1)).alias("n"), F.avg(gap).alias("mae")))
+    errors = revs.join(rates, "file_id").groupBy("setting").agg(F.count(F.lit(1)).alias("n"), F.avg(gap).alias("mae"))
     none = F.lit(0).cast("long")
     return (listed.join(errors, "setting", "left").join(pixels, "setting", "left")
             .select("contrast", "low", "high", F.coalesce("n", none).alias("n"), "mae",

@@ -64,7 +64,7 @@ def verdict_rows(spark, rows):
                                        "x1 int, x2 int, y1 int, y2 int")
 
 
-BORDERS = "file_id long, contour_id int, is_hole boolean, area double"
+PRODUCTS = "file_id long, product_area double, hole_area double"
 
 
 @pytest.mark.parametrize("holes,expected", [("add", [15000.0, 45000.0, 0.0, 75.0]),
@@ -73,10 +73,8 @@ def test_vacancy_cases(spark, holes, expected):
     v = verdict_rows(spark, [(1, True, 1, 4, 0, 200, 0, 200), (2, True, 1, 4, 0, 200, 0, 200),
                              (3, True, 1, 4, 0, 200, 0, 200), (4, True, 1, 4, 5, 5, 0, 10),
                              (5, True, 3, 2, 0, 10, 0, 10)])
-    b = spark.createDataFrame([(1, 0, False, 12000.0), (1, 1, False, 8000.0),
-                               (2, 0, False, 36000.0), (2, 1, True, 24000.0), (4, 0, False, 100.0),
-                               (5, 0, False, 50.0)], BORDERS)
-    stocked = vacancy.stocked_from_borders(v, b, holes=holes)
+    b = spark.createDataFrame([(1, 20000.0, 0.0), (2, 36000.0, 24000.0), (4, 100.0, 0.0), (5, 50.0, 0.0)], PRODUCTS)
+    stocked = vacancy.stocked_area(v, b, holes=holes)
     rates = {r.file_id: r for r in vacancy.vacancy_rate(v, stocked).collect()}
     assert [rates[i].stocked_area for i in (1, 2, 3, 4)] == expected
     assert rates[3].vacancy_rate == 1.0 and rates[3].total_area == 40000
