@@ -32,6 +32,7 @@ UNKNOWN = "und"
 GAP, FOREIGN = 0, 1                  # symbols: between words; a letter that no sample holds
 BLOCK = 256
 BLOCKS_PER_STEP = 8192
+MOST_TRIES = 1000                    # places tried for a state's row before the array grows
 # The training sample: documents per language, characters of each, and an
 # upper bound for all languages together, which bounds what is broadcast.
 SAMPLE_DOCS = 80
@@ -94,15 +95,23 @@ def automaton(sample: np.ndarray, symbols: int) -> Table:
     moves = sorted(((list(row), state) for state, row in enumerate(step) if state and row), key=lambda m: -len(m[0]))
     room = max(64, 4 * sum(len(row) for row, _ in moves))
     place = np.zeros(len(step), np.int32)
-    owner, target = np.full(room + symbols, -1, np.int32), np.zeros(room + symbols, np.int32)
     taken, at = bytearray(room + symbols), 0
     for row, state in moves:                         # the fullest rows first, while there is room
+        tries = 0
         while any(taken[at + symbol] for symbol in row):
-            at = (at + 40_503) % room
+            tries += 1
+            at = (at + 40_507) % room
+            if tries == MOST_TRIES:                  # the row goes behind all others
+                at = len(taken)
+                room = at + 1
+                taken.extend(bytes(symbols))
         place[state] = at
         for symbol in row:
             taken[at + symbol] = 1
-            owner[at + symbol], target[at + symbol] = state, step[state][symbol]
+    owner, target = np.full(len(taken), -1, np.int32), np.zeros(len(taken), np.int32)
+    for row, state in moves:
+        at = place[state] + np.array(row)
+        owner[at], target[at] = state, list(step[state].values())
     return Table(place, owner, target, start)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import signal
 
 import numpy as np
 
@@ -46,6 +47,23 @@ def test_large_alphabets_stay_small():
     assert parser.predict([samples["l2"][500:560], "abc " * 9])[0] == ["l2", "latin"]
 
 
+def test_samples_of_any_length_get_a_table():
+    def late(*_):
+        raise TimeoutError("a state found no place for its transitions")
+
+    before = signal.signal(signal.SIGALRM, late)
+    signal.alarm(60)
+    try:
+        for length in range(150, 450):
+            rng = random.Random(length)              # invented words, half of their characters gaps
+            sample = np.array([rng.choice([0] * 5 + list(range(1, 8))) for _ in range(length)])
+            table = lg.automaton(sample, 8)
+            assert lg.Parser.parse(None, table, sample[:, None].astype(np.int32)).tolist() == [1]
+    finally:
+        signal.alarm(0)
+        signal.signal(signal.SIGALRM, before)
+
+
 def test_odd_rows(spark):
     samples = {"aa": "kala kana kala", "bb": "moro toro moro"}
     rows = [(1, None, 0.5), (2, "", 1.0), (3, "\u2764\ufe0f 123 !!", None), (4, "kala kana", 2.0), (5, "MORO toro " * 5000, None), (5, "moro", 3.0)]
