Sideways photos: both turns share one audit, and only usable frames are turned again

Symptom: audit_sideways_photos reads the photo table five times and runs the shelf search three times; over 0.11 GB an executor reached 3003 MB and the second run was stopped.
Evidence: each quarter turn had an audit of its own, which read and turned all abnormal photos twice, although the second pass needs only the few usable frames (about 330 a turn of 11,200 photos).
Fix: one pass turns each photo both ways, and one audit takes all frames under ids of their own, in twice as many partitions so that none grows. The second pass turns only photos with a usable frame. Results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3257 -> 2470 s, shuffle 0.59 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 3.20 GB, longest task 66 -> 73 s, peak JVM execution memory of a task 195 -> 436 MB; at 6 GB of input CPU 18089 -> 11770 s, shuffle 3.52 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 31.16 -> 18.70 GB, longest task 88 -> 98 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 3416 -> 2608 s, shuffle 0.59 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 3.20 GB, longest task 71 -> 87 s, peak JVM execution memory of a task 195 -> 436 MB.

@@ -135,9 +135,12 @@ def photo_features(files: DataFrame, lo=ORANGE_LO, hi=ORANGE_HI, dark: int = 128
                            FEATURES_SCHEMA, profile=pixel_tasks(files.sparkSession))
 
 
-def by_photo(df: DataFrame) -> DataFrame:
+def by_photo(df: DataFrame, frames: int = 1) -> DataFrame:
     """Hash-partition rows by file_id into ``spark.sql.shuffle.partitions`` parts.
 
+    Where each stored photo is searched as several ``frames``, there are as many times
+    more parts, so that none grows.
+
     Every later per-photo step (scanline windows, merges, grouped tracing)
     reuses this partitioning without another shuffle. The count is explicit
     because the rows are small but the work per row is large: adaptive
@@ -145,7 +148,7 @@ def by_photo(df: DataFrame) -> DataFrame:
     and serialise the per-photo Python work.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, "file_id")
+    return df.repartition(n * frames, "file_id")
 
 
 def feature_runs(features: DataFrame) -> DataFrame:

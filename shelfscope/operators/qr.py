@@ -16,9 +16,9 @@ from shelfscope.functions.pixels import connected
 from shelfscope.operators.masks import FINDER, by_photo
 
 
-def finder_hits(features: DataFrame) -> DataFrame:
+def finder_hits(features: DataFrame, frames: int = 1) -> DataFrame:
     """Scanline hits, partitioned by photo so the stacking of hits spreads over tasks."""
-    return by_photo(features.filter(F.col("kind") == FINDER).select("file_id", "y", "cx", "u"))
+    return by_photo(features.filter(F.col("kind") == FINDER).select("file_id", "y", "cx", "u"), frames)
 
 
 def hit_links(y: np.ndarray, cx: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -17,6 +17,7 @@ Plan:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,21 +70,23 @@ class ShelfSearch:
     qr: DataFrame
 
 
-def shelf_search(files: DataFrame, t: Thresholds = Thresholds(), qr: DataFrame | None = None) -> ShelfSearch:
+def shelf_search(files: DataFrame, t: Thresholds = Thresholds(), qr: DataFrame | None = None,
+                 frames: int = 1) -> ShelfSearch:
     """Everything up to the verdict, built lazily over one materialized pixel pass.
 
     ``qr`` (``file_id, has_qr``) takes the place of the search for QR markers.
+    ``frames`` tells how many rows of ``files`` each stored photo gives (see ``masks.by_photo``).
     """
     features = materialize(masks.photo_features(files, t.lo, t.hi, t.dark, want_finder=qr is None))
     photos = masks.feature_photos(features)
-    runs = masks.by_photo(masks.feature_runs(features))
+    runs = masks.by_photo(masks.feature_runs(features), frames)
     dilated = masks.dilate_mask(runs)
     borders = contours.contour_area(contours.extract_contours(dilated))
     boxes = shelves.fit_boxes(borders, t.min_area)
     bars = shelves.select_bars(boxes, t.min_ratio)
     summary = shelves.bar_summary(bars)
     regions = shelves.shelf_regions(summary, t.header_bars)
-    has_qr = screen_qr(photos, finder_hits(features)) if qr is None else qr
+    has_qr = screen_qr(photos, finder_hits(features, frames)) if qr is None else qr
     return ShelfSearch(features, photos, runs, dilated, borders, boxes, bars, summary, regions, has_qr)
 
 
@@ -91,14 +94,19 @@ def verdicts_of(search: ShelfSearch, t: Thresholds = Thresholds()) -> DataFrame:
     return shelves.classify_photos(search.photos, search.regions, search.qr, t.min_bars)
 
 
-def audit_files(files: DataFrame, t: Thresholds = Thresholds(), qr: DataFrame | None = None) -> DataFrame:
+def audit_files(files: DataFrame, t: Thresholds = Thresholds(), qr: DataFrame | None = None, frames: int = 1,
+                usable_files: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Audit each row of a photo_files-shaped DataFrame; one output row per row.
 
     ``qr`` (``file_id, has_qr``) passes on what a real code reader found.
+    Only usable photos are read a second time. Where ``files`` are costly to make,
+    ``usable_files`` makes them again for the verdicts that it is given.
     """
-    search = shelf_search(files, t, qr)
+    search = shelf_search(files, t, qr, frames)
     verdicts = materialize(verdicts_of(search, t))
     edge = vacancy.EdgeSetting(t.contrast, t.edge_low, t.edge_high)
+    if usable_files:
+        files = usable_files(verdicts.where("flag = 1"))
     products = vacancy.measure_products(files, verdicts, [edge], t.median)
     return vacancy.vacancy_rate(verdicts, vacancy.stocked_area(verdicts, products, t.fill, t.holes)).select(*AUDIT_COLUMNS)
 

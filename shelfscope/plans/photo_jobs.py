@@ -18,6 +18,7 @@ from shelfscope.sources import photos as photo_source
 from shelfscope.sources import tables
 
 RUNS = masks.RUN_COLUMNS
+SIDEWAYS = (90, 270)             # quarter turns, in degrees clockwise
 
 
 def _files(spark: SparkSession, base: str) -> DataFrame:
@@ -201,11 +202,24 @@ def audit_image_folder(spark: SparkSession, folder: str, id_pattern: str | None
 def audit_sideways_photos(spark: SparkSession, base: str) -> DataFrame:
     """Abnormal photos that show a usable shelf once turned a quarter, with the turn in degrees clockwise."""
     files = _files(spark, base)
-    abnormal = photo_source.pick_files(files, _verdicts(spark, base).where("readable AND flag = 3"))
-    turned = [audit.audit_files(photo_source.turn_photos(abnormal, turn)).where("flag = 1")
-              .withColumn("turn", F.lit(turn)) for turn in (90, 270)]
-    return turned[0].unionByName(turned[1]).select(
-        "file_id", "turn", "n_bars", "x1", "x2", "y1", "y2", "total_area", "stocked_area", "vacancy_rate")
+    found = _verdicts(spark, base).where("readable AND flag = 3")
+    # Both turns go through one audit: a turned frame's id is its photo's number, a multiple of 360, plus the turn.
+    # Sorted, so that a lost part gets the same numbers again.
+    numbers = materialize(found.select("file_id").distinct().sortWithinPartitions("file_id")
+                          .withColumn("number", F.monotonically_increasing_id() * 360))
+    abnormal = vacancy.attach_regions(photo_source.pick_files(files, found), numbers).withColumn("file_id", F.col("number"))
+    turn = F.col("file_id") % 360
+
+    def turned(photos: DataFrame) -> DataFrame:
+        return photo_source.turn_photos(photos, *SIDEWAYS).withColumn("file_id", F.col("file_id") + F.col("turn"))
+
+    def turned_again(usable: DataFrame) -> DataFrame:
+        return turned(photo_source.pick_files(abnormal, usable.select((F.col("file_id") - turn).alias("file_id"))))
+
+    audits = audit.audit_files(turned(abnormal), frames=len(SIDEWAYS), usable_files=turned_again).where("flag = 1")
+    return (audits.withColumns({"turn": turn.cast("int"), "number": F.col("file_id") - turn}).drop("file_id")
+            .join(numbers, "number").select("file_id", "turn", "n_bars", "x1", "x2", "y1", "y2", "total_area",
+                                            "stocked_area", "vacancy_rate"))
 
 
 def write_report(spark: SparkSession, base: str) -> DataFrame:

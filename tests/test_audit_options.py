@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from shelfscope.operators import masks, vacancy
 from shelfscope.plans import audit, photo_jobs, reviews
-from shelfscope.sources import tables
+from shelfscope.sources import photos, tables
 from tests.helpers import bars, files_df, frame
 
 
@@ -36,3 +37,20 @@ def test_callers_qr_results(spark):
     files = files_df(spark, {1: bars([20, 80, 140, 200]), 2: bars([20, 80, 140, 200])})
     found = spark.createDataFrame([(1, True)], "file_id long, has_qr boolean")
     assert {r.file_id: r.flag for r in audit.audit_files(files, qr=found).collect()} == {1: 2, 2: 1}
+
+
+def test_both_turns_of_a_sideways_photo_share_their_passes(spark, tmp_path, monkeypatch):
+    shelf = bars([20, 80, 140, 200])
+    files = files_df(spark, {-5: np.rot90(shelf), 2: np.rot90(shelf, -1), 3: frame(), 4: (240, 320, 3, b"short"), 5: shelf})
+    files = files.unionByName(files.where("file_id = 2"))             # a photo stored twice
+    files.write.parquet(tables.table_path(str(tmp_path), "photo_files"))
+    one_by_one = [(turn, *r) for turn in (90, 270)
+                  for r in audit.audit_files(photos.turn_photos(files.where("file_id < 4"), turn)).where("flag = 1")
+                  .drop("readable", "flag").collect()]
+    calls = []
+    for module, name in ((masks, "photo_features"), (vacancy, "measure_products")):
+        monkeypatch.setattr(module, name, lambda *a, f=getattr(module, name), **k: calls.append(f.__name__) or f(*a, **k))
+    rows = photo_jobs.audit_sideways_photos(spark, str(tmp_path)).collect()
+    assert sorted((r.turn, r.file_id, *r[2:]) for r in rows) == sorted(one_by_one)
+    assert {r.file_id for r in rows} == {-5, 2}
+    assert sorted(calls) == ["measure_products", "photo_features", "photo_features"]
